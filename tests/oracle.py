@@ -1,0 +1,69 @@
+"""Compare a Spark result with a DuckDB query over the same Parquet tables."""
+
+from __future__ import annotations
+
+import glob
+import math
+import os
+
+import duckdb
+import numpy as np
+import pandas as pd
+
+
+def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).df()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, (np.floating,)):
+        return None if np.isnan(v) else float(v)
+    if isinstance(v, (np.integer,)):
+        return int(v)
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if v is pd.NaT:
+        return None
+    if isinstance(v, pd.Timestamp):
+        return v.tz_localize(None) if v.tzinfo is None else v.tz_convert("UTC").tz_localize(None)
+    return v
+
+
+def rows_of(pdf: pd.DataFrame) -> list[tuple]:
+    out = [tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
+    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0)
+                                           for x in r))
+
+
+def _close(a, b, rel: float, abs_tol: float) -> bool:
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    if isinstance(a, bool) or isinstance(b, bool):
+        return bool(a) == bool(b)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, pd.Timestamp) or isinstance(b, pd.Timestamp):
+        return pd.Timestamp(a) == pd.Timestamp(b)
+    return a == b
+
+
+def assert_frames_match(spark_df, sql: str, data_dir: str, rel: float = 1e-6,
+                        abs_tol: float = 1e-9) -> None:
+    got = spark_df.toPandas()
+    want = duckdb_frame(sql, data_dir)
+    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
+    g, w = rows_of(got), rows_of(want)
+    assert len(g) == len(w), (len(g), len(w))
+    for i, (a, b) in enumerate(zip(g, w)):
+        assert all(_close(x, y, rel, abs_tol) for x, y in zip(a, b)), (i, a, b)
