@@ -36,14 +36,11 @@ def apply_codes(df: DataFrame, codes: DataFrame, column: str, output: str | None
     tmp = f"__code_{column}"
     lookup = codes.select(F.col("level").alias(f"__lvl_{column}"), F.col("code").alias(tmp))
     joined = df.join(lookup, df[column].eqNullSafe(lookup[f"__lvl_{column}"]), "left")
-    cols = []
-    for name in df.columns:
-        if name == column:
-            cols.append(F.coalesce(F.col(tmp), F.lit(missing)).cast("int").alias(output))
-        else:
-            cols.append(F.col(name))
-    if output != column and output not in df.columns:
-        cols.append(F.coalesce(F.col(tmp), F.lit(missing)).cast("int").alias(output))
+    code = F.coalesce(F.col(tmp), F.lit(missing)).cast("int")
+    if output == column:
+        cols = [code.alias(column) if name == column else F.col(name) for name in df.columns]
+    else:
+        cols = [F.col(name) for name in df.columns if name != output] + [code.alias(output)]
     return joined.select(*cols)
 
 
