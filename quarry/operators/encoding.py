@@ -45,10 +45,29 @@ def apply_codes(df: DataFrame, codes: DataFrame, column: str, output: str | None
 
 
 def factorize(df: DataFrame, columns: list[str], order_by: str) -> DataFrame:
-    """Apply first-appearance codes to several columns, fitted on ``df`` itself."""
+    """Apply first-appearance codes to several columns, fitted on ``df`` itself.
+
+    Each column's level table is bounded by ``MAX_LEVELS``; it is collected
+    and applied as a literal lookup map, so coding many columns costs one
+    projection instead of one join per column.
+    """
+    maps = {}
     for column in columns:
-        df = apply_codes(df, fit_first_appearance_codes(df, column, order_by), column)
-    return df
+        codes = fit_first_appearance_codes(df, column, order_by).limit(MAX_LEVELS + 1).collect()
+        if len(codes) > MAX_LEVELS:
+            df = apply_codes(df, fit_first_appearance_codes(df, column, order_by), column)
+            continue
+        pairs = [x for r in codes for x in (F.lit(r["level"]), F.lit(int(r["code"])))]
+        maps[column] = F.create_map(*pairs) if pairs else None
+    out = []
+    for name in df.columns:
+        if name in maps:
+            lookup = maps[name]
+            code = F.lit(-1) if lookup is None else F.coalesce(F.element_at(lookup, F.col(name)), F.lit(-1))
+            out.append(code.cast("int").alias(name))
+        else:
+            out.append(F.col(name))
+    return df.select(*out)
 
 
 def ordinal_frequency_codes(df: DataFrame, column: str) -> DataFrame:
@@ -69,13 +88,16 @@ def small_distinct_counts(df: DataFrame, columns: list[str], limit: int = 64) ->
     """
     if not columns:
         return {}
-    approx = df.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in columns]).first()
-    small = [c for c in columns if approx[c] <= 2 * limit]
+    screen = max(2 * limit, limit + 20)
     out: dict[str, int | None] = {c: None for c in columns}
-    if small:
-        exact = df.agg(*[F.size(F.collect_set(c)).alias(c) for c in small]).first()
-        for c in small:
-            out[c] = int(exact[c]) if exact[c] <= limit else None
+    for start in range(0, len(columns), 40):
+        chunk = columns[start:start + 40]
+        approx = df.agg(*[F.approx_count_distinct(c, 0.05).alias(c) for c in chunk]).first()
+        small = [c for c in chunk if approx[c] <= screen]
+        if small:
+            exact = df.agg(*[F.size(F.collect_set(c)).alias(c) for c in small]).first()
+            for c in small:
+                out[c] = int(exact[c]) if exact[c] <= limit else None
     return out
 
 
@@ -158,15 +180,19 @@ def risk_group_table(df: DataFrame, target: str, columns: list[str], target_val:
 
 
 def apply_risk_flags(df: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
-    """Add ``{col}_HIGH_RISK`` / ``_MEDIUM_RISK`` / ``_LOW_RISK`` flags and drop the sources."""
-    out = df
+    """Add ``{col}_HIGH_RISK`` / ``_MEDIUM_RISK`` / ``_LOW_RISK`` flags and drop the sources.
+
+    The rate table has at most 19 levels per column, so it is collected and
+    applied as literal lookup maps inside one projection (no join).
+    """
+    rows = table.filter(F.col("column_name").isin(columns)).collect()
+    flags = []
     for c in columns:
-        t = (table.filter(F.col("column_name") == c)
-             .select(F.col("level").alias(f"__lvl_{c}"),
-                     F.col("high_risk").alias(f"{c}_HIGH_RISK"),
-                     F.col("medium_risk").alias(f"{c}_MEDIUM_RISK"),
-                     F.col("low_risk").alias(f"{c}_LOW_RISK")))
-        out = out.join(t, F.col(c).cast("string") == F.col(f"__lvl_{c}"), "left")
-        out = out.drop(f"__lvl_{c}", c)
-        out = out.fillna(0, subset=[f"{c}_HIGH_RISK", f"{c}_MEDIUM_RISK", f"{c}_LOW_RISK"])
-    return out
+        mine = sorted((r for r in rows if r["column_name"] == c), key=lambda r: r["level"])
+        text = F.col(c).cast("string")
+        for flag in ("high_risk", "medium_risk", "low_risk"):
+            pairs = [x for r in mine for x in (F.lit(r["level"]), F.lit(int(r[flag])))]
+            lookup = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,int>")
+            flags.append(F.coalesce(F.element_at(lookup, text), F.lit(0)).cast("int")
+                         .alias(f"{c}_{flag.upper()}"))
+    return df.select(*[F.col(c) for c in df.columns if c not in columns], *flags)

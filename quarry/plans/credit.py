@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import (array_excess_kurtosis, array_mean, array_median,
                                       array_var, indicator, row_nonnull, safe_div)
-from quarry.operators.encoding import apply_codes, fit_first_appearance_codes
+from quarry.operators.encoding import factorize
 from quarry.sources import read_table
 
 NO_DATE = 365243
@@ -52,9 +52,7 @@ def application_clean(app: DataFrame) -> DataFrame:
         else _null_if(c, 0).cast(kept.schema[c].dataType).alias(c) if c == "DAYS_LAST_PHONE_CHANGE"
         else F.col(c)
         for c in kept.columns])
-    for c in BINARY_TEXT_FLAGS:
-        kept = apply_codes(kept, fit_first_appearance_codes(kept, c, "SK_ID_CURR"), c)
-    return kept
+    return factorize(kept, BINARY_TEXT_FLAGS, "SK_ID_CURR")
 
 
 def application_derived_features(clean: DataFrame) -> DataFrame:
