@@ -32,15 +32,17 @@ def hourly_grid(points: DataFrame, key: str = "series_key", ts: str = "ts",
     grid = span.select(key, F.explode(F.sequence("__lo", "__hi", F.expr("INTERVAL 1 HOUR"))).alias(ts))
     joined = grid.join(hours, [key, ts], "left")
     epoch = F.unix_micros(F.col(ts)).cast("double")
+    # both neighbours use running frames (linear per series): "next" is the
+    # running last value in descending time order
     before = Window.partitionBy(key).orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(key).orderBy(ts).rowsBetween(0, Window.unboundedFollowing)
+    after = Window.partitionBy(key).orderBy(F.desc(ts)).rowsBetween(Window.unboundedPreceding, 0)
     out = [F.col(key), F.col(ts)]
     for v in values:
         pt = F.when(F.col(v).isNotNull(), epoch)
         prev_v = F.last(F.col(v), ignorenulls=True).over(before)
         prev_t = F.last(pt, ignorenulls=True).over(before)
-        next_v = F.first(F.col(v), ignorenulls=True).over(after)
-        next_t = F.first(pt, ignorenulls=True).over(after)
+        next_v = F.last(F.col(v), ignorenulls=True).over(after)
+        next_t = F.last(pt, ignorenulls=True).over(after)
         interp = F.when(next_t == prev_t, prev_v).otherwise(
             prev_v + (next_v - prev_v) * (epoch - prev_t) / (next_t - prev_t))
         out.append(F.coalesce(F.col(v), interp).alias(v))

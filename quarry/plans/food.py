@@ -81,6 +81,13 @@ def _scores(pred: DataFrame) -> tuple[float, float, float]:
 def regression_leaderboard_job(spark, data_dir, seed: int = 0):
     rows = regression_rows(spark, data_dir).persist()
     train, test = rows.filter(~F.col("is_test")), rows.filter(F.col("is_test"))
+    n_train, n_test = train.count(), test.count()
+    schema = "model string, rmse double, rmsle double, r2 double, fit_seconds double"
+    if n_train < 25 or n_test == 0:
+        # too few rows for five-fold search: the table still lists every model
+        rows.unpersist()
+        return spark.createDataFrame([(m, None, None, None, None) for m in
+                                      ("linear", "forest", "boosting", "boosting_search")], schema)
     assembler = VectorAssembler(inputCols=REGRESSION_FEATURES, outputCol="features")
     models = {
         "linear": LinearRegression(featuresCol="features", labelCol="label"),
@@ -108,7 +115,7 @@ def regression_leaderboard_job(spark, data_dir, seed: int = 0):
     pred = best.transform(test).withColumn("prediction", F.expm1("prediction"))
     out.append(("boosting_search", *_scores(pred), secs))
     rows.unpersist()
-    return spark.createDataFrame(out, "model string, rmse double, rmsle double, r2 double, fit_seconds double")
+    return spark.createDataFrame(out, schema)
 
 
 FOOD_PRODUCTS_CLEANING_SQL = """
