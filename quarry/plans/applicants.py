@@ -4,7 +4,7 @@ components."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import numeric_columns
@@ -142,33 +142,42 @@ def knn_prediction_job(spark, data_dir, k: int = 10):
 
 
 def best_knn_k_job(spark, data_dir, k_min: int = 2, k_max: int = 30, repeats: int = 10):
+    """Error 100 (1 - R^2) of every k in [k_min, k_max) over ten mod-10 splits.
+
+    One neighbour search per split finds the k_max - 1 nearest rows; running
+    sums over the neighbour rank then give the prediction of every k in the
+    same pass.
+    """
     rows = _knn_rows(spark, data_dir).persist()
     errors: dict[int, list[float]] = {k: [] for k in range(k_min, k_max)}
+    by_rank = Window.partitionBy("q").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
     for r in range(repeats):
         mask = F.pmod(F.col("SK_ID_CURR"), F.lit(repeats)) == r
         train, test = _standardise_on(rows.filter(~mask), rows.filter(mask), KNN_FEATURES)
-        nb = NB.knn_search(test, train, "SK_ID_CURR", KNN_FEATURES, k_max - 1).persist()
+        nb = NB.knn_search(test, train, "SK_ID_CURR", KNN_FEATURES, k_max - 1)
+        j = nb.join(train.select(F.col("SK_ID_CURR").alias("r"), F.col("AMT_ANNUITY").alias("t")), "r")
+        zero = F.col("dist") == 0
+        j = j.select("q", "rank",
+                     F.sum(F.when(zero, F.col("t")).otherwise(0.0)).over(by_rank).alias("zt"),
+                     F.sum(F.when(zero, 1).otherwise(0)).over(by_rank).alias("zn"),
+                     F.sum(F.when(~zero, F.col("t") / F.col("dist")).otherwise(0.0)).over(by_rank).alias("wt"),
+                     F.sum(F.when(~zero, 1 / F.col("dist")).otherwise(0.0)).over(by_rank).alias("w"))
+        pred = j.filter(F.col("rank") >= k_min).select(
+            "q", F.col("rank").alias("k"),
+            F.when(F.col("zn") > 0, F.col("zt") / F.col("zn")).otherwise(F.col("wt") / F.col("w")).alias("p"))
         truth = test.select(F.col("SK_ID_CURR").alias("q"), F.col("AMT_ANNUITY").alias("y"))
-        preds = []
-        for k in range(k_min, k_max):
-            p = NB.weighted_vote_mean(nb, train, "SK_ID_CURR", "AMT_ANNUITY", k)
-            preds.append(p.withColumn("k", F.lit(k)))
-        allp = preds[0]
-        for p in preds[1:]:
-            allp = allp.unionByName(p)
-        scored = allp.join(truth, "q")
-        res = scored.groupBy("k").agg(F.sum(F.pow(F.col("y") - F.col("predicted"), 2)).alias("sse"),
-                                      F.var_pop("y").alias("v"), F.count(F.lit(1)).alias("n")).collect()
+        res = pred.join(truth, "q").groupBy("k").agg(
+            F.sum(F.pow(F.col("y") - F.col("p"), 2)).alias("sse"),
+            (F.var_pop("y") * F.count(F.lit(1))).alias("sst")).collect()
         for row in res:
-            sst = row["v"] * row["n"]
-            errors[row["k"]].append(100 * row["sse"] / sst if sst else None)
-        nb.unpersist()
+            if row["k"] in errors and row["sst"]:
+                errors[row["k"]].append(100 * row["sse"] / row["sst"])
     rows.unpersist()
     table = []
     for k, errs in errors.items():
-        errs = [e for e in errs if e is not None]
         table.append((k, min(errs) if errs else None, sum(errs) / len(errs) if errs else None))
-    best = min((t for t in table if t[1] is not None), key=lambda t: (t[1], t[0]))[0]
+    valid = [t for t in table if t[1] is not None]
+    best = min(valid, key=lambda t: (t[1], t[0]))[0] if valid else None
     return spark.createDataFrame([(k, mn, me, k == best) for k, mn, me in table],
                                  "k int, min_error double, mean_error double, best boolean")
 
