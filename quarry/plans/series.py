@@ -197,3 +197,11 @@ b AS (SELECT *, fold * base + least(fold, extra) AS s,
 SELECT series_key, ts, fold::INT AS fold, CASE WHEN p >= s AND p < e THEN 'test' ELSE 'train' END AS role
 FROM b
 """
+
+
+def series_forecast_evaluation_job(spark, data_dir):
+    """Whole series job: stationarity diagnosis, lag differencing, a time
+    split, smoothing fits, forecasts, undone differences and error scores."""
+    return K.per_series(grid(spark, data_dir), K.forecast_evaluation_kernel(),
+                        "series_key string, model string, diff_order int, n bigint, mae double, "
+                        "rmse double, smape double", ["v1"])

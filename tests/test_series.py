@@ -174,3 +174,9 @@ def test_seasonal_profile_sums_to_zero(spark, sf001):
     assert np.allclose(prof.values, 0, atol=1e-9)
     ok = d.dropna(subset=["trend", "resid"])
     assert np.allclose(ok.observed, ok.trend + ok.seasonal + ok.resid)
+
+
+def test_forecast_evaluation_scores_every_form(spark, sf001):
+    df = S.series_forecast_evaluation_job(spark, sf001).toPandas()
+    assert set(df.model) == set(K.SMOOTHING_FORMS)
+    assert (df.rmse >= df.mae - 1e-9).all() and (df.n == 24).all()
