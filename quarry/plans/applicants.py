@@ -4,6 +4,8 @@ components."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -264,3 +266,87 @@ def fixed_component_projection(df: DataFrame, weights: DataFrame, key: str = "SK
 def fixed_component_projection_job(spark, data_dir):
     weights = pca_components_job(spark, data_dir)
     return fixed_component_projection(_clean(spark, data_dir), weights)
+
+
+# --------------------------------------------------------------------------- other reducers
+
+def factor_analysis_fit(cov: np.ndarray, k: int, iterations: int = 500, tol: float = 1e-9):
+    """Maximum-likelihood factor analysis of a covariance matrix by EM.
+
+    Returns loadings W (d x k) and noise variances psi (d).
+    """
+    d = cov.shape[0]
+    vals, vecs = np.linalg.eigh(cov)
+    order = np.argsort(vals)[::-1][:k]
+    w = vecs[:, order] * np.sqrt(np.maximum(vals[order], 1e-12))
+    psi = np.maximum(np.diag(cov) - (w * w).sum(axis=1), 1e-6)
+    for _ in range(iterations):
+        inv = np.linalg.inv(w @ w.T + np.diag(psi))
+        beta = w.T @ inv
+        ezz = np.eye(k) - beta @ w + beta @ cov @ beta.T
+        w_new = cov @ beta.T @ np.linalg.inv(ezz)
+        psi_new = np.maximum(np.diag(cov - w_new @ beta @ cov), 1e-6)
+        delta = max(np.abs(w_new - w).max(), np.abs(psi_new - psi).max())
+        w, psi = w_new, psi_new
+        if delta < tol:
+            break
+    for j in range(k):
+        if w[np.argmax(np.abs(w[:, j])), j] < 0:
+            w[:, j] = -w[:, j]
+    return w, psi
+
+
+def factor_analysis_job(spark, data_dir, n_factors: int = 3):
+    """(factor, column_name, loading, noise_variance) on the scaled, imputed columns."""
+    prepared = prepared_for_pca(spark, data_dir, "std").persist()
+    _, vals, vecs, _ = R.moment_pca(prepared, PCA_COLUMNS)
+    cov = (vecs * vals) @ vecs.T
+    w, psi = factor_analysis_fit(cov, n_factors)
+    prepared.unpersist()
+    rows = [(j + 1, c, float(w[i, j]), float(psi[i])) for j in range(n_factors)
+            for i, c in enumerate(PCA_COLUMNS)]
+    return spark.createDataFrame(rows, "factor int, column_name string, loading double, noise_variance double")
+
+
+def kernel_pca_landmarks_job(spark, data_dir, gamma: float = 10.0, n_comp: int = 5,
+                             n_landmarks: int = 200, seed: int = 0):
+    """RBF kernel principal components by the Nystroem method.
+
+    A seeded hash picks a bounded set of landmark rows; each row's kernel
+    values against the landmarks are column expressions, mapped through the
+    landmark eigenbasis, and the resulting features go through the moment
+    PCA.  Only the landmark and feature-covariance matrices reach the driver.
+    """
+    prepared = prepared_for_pca(spark, data_dir, "std").persist()
+    ranked = prepared.withColumn("__h", F.xxhash64(F.lit(seed), F.col("SK_ID_CURR")))
+    marks = np.array([[r[c] for c in PCA_COLUMNS] for r in
+                      ranked.orderBy("__h", "SK_ID_CURR").limit(n_landmarks).collect()], dtype=float)
+    m = len(marks)
+    sq = ((marks[:, None, :] - marks[None, :, :]) ** 2).sum(axis=2)
+    kmm = np.exp(-gamma * sq)
+    vals, vecs = np.linalg.eigh(kmm)
+    keep = vals > 1e-10 * vals.max()
+    proj = vecs[:, keep] / np.sqrt(vals[keep])
+    r = proj.shape[1]
+    marks_flat, proj_flat = marks.ravel().tolist(), proj.ravel().tolist()
+
+    def nystroem(batches):
+        lm = np.array(marks_flat).reshape(m, len(PCA_COLUMNS))
+        pj = np.array(proj_flat).reshape(m, r)
+        for pdf in batches:
+            x = pdf[PCA_COLUMNS].to_numpy(dtype=float)
+            k = np.exp(-gamma * ((x[:, None, :] - lm[None, :, :]) ** 2).sum(axis=2))
+            z = k @ pj
+            out = pd.DataFrame(z, columns=[f"z{j}" for j in range(r)])
+            out.insert(0, "SK_ID_CURR", pdf["SK_ID_CURR"].to_numpy())
+            yield out
+
+    schema = "SK_ID_CURR long, " + ", ".join(f"z{j} double" for j in range(r))
+    feats = prepared.select("SK_ID_CURR", *PCA_COLUMNS).mapInPandas(nystroem, schema)
+    zcols = [f"z{j}" for j in range(proj.shape[1])]
+    feats = feats.persist()
+    mean, _, w, _ = R.moment_pca(feats, zcols)
+    out = feats.select("SK_ID_CURR", *R.project(feats, zcols, w[:, :n_comp],
+                                                [f"kpc{j + 1}" for j in range(n_comp)], mean))
+    prepared.unpersist()
+    return out

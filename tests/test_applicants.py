@@ -151,3 +151,20 @@ def test_peer_comparison_selected_row(spark, sf01):
     df = A.applicant_peer_comparison_job(spark, sf01).toPandas()
     sel = df[df.grp == "selected"]
     assert ((sel.n <= 1) & ((sel.n == 0) | (sel["min"] == sel["max"]))).all()
+
+
+def test_factor_analysis_recovers_planted_loadings():
+    rng = np.random.default_rng(0)
+    w = np.array([[0.9, 0.0], [0.8, 0.1], [0.0, 0.7], [0.1, 0.9], [0.5, 0.5]])
+    psi = np.array([0.1, 0.2, 0.3, 0.1, 0.2])
+    cov = w @ w.T + np.diag(psi)
+    got_w, got_psi = A.factor_analysis_fit(cov, 2)
+    assert np.allclose(got_w @ got_w.T + np.diag(got_psi), cov, atol=1e-4)
+
+
+def test_kernel_pca_components_uncorrelated(spark, sf001):
+    pdf = A.kernel_pca_landmarks_job(spark, sf001, n_landmarks=20).toPandas()
+    x = pdf[[f"kpc{i}" for i in range(1, 6)]].to_numpy()
+    cov = np.cov(x, rowvar=False)
+    assert np.allclose(cov - np.diag(np.diag(cov)), 0, atol=1e-8)
+    assert np.allclose(x.mean(axis=0), 0, atol=1e-9)
