@@ -1,7 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
-from oracle import duckdb_frame
+from duck_compare import duckdb_frame
 from pyspark.sql import functions as F
 
 from quarry.functions.distributions import chi2_sf

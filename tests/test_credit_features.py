@@ -1,5 +1,5 @@
 import pytest
-from oracle import assert_frames_match
+from duck_compare import assert_frames_match
 
 from quarry.plans import credit, credit_sql
 

@@ -1,4 +1,4 @@
-from oracle import assert_frames_match
+from duck_compare import assert_frames_match
 
 from quarry.plans.order_history import CUSTOMER_ORDER_HISTORY_SQL, customer_order_history_job
 

@@ -3,7 +3,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
-from oracle import assert_frames_match
+from duck_compare import assert_frames_match
 from pyspark.sql import functions as F
 
 from quarry.operators import series_kernels as K

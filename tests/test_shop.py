@@ -1,6 +1,6 @@
 import numpy as np
 import pytest
-from oracle import assert_frames_match
+from duck_compare import assert_frames_match
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering as C
