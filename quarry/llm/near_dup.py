@@ -128,7 +128,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         moved = np.flatnonzero(group != np.arange(len(ids)))
         return pa.table({"a": ids[moved], "b": ids[group[moved]]})
 
-    found = dealt.join(texts, "first").groupBy("leader", "low", "high").applyInArrow(links, "a bigint, b bigint")
+    found = dealt.hint("merge").join(texts, "first").groupBy("leader", "low", "high").applyInArrow(links, "a bigint, b bigint")
     copies = known.join(classes.select("set1", "set2", "first"), ["set1", "set2"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     groups = connected_components(found.unionByName(copies)).withColumnRenamed("node", "doc_id")
     return sketches.join(groups, "doc_id", "left").select(
