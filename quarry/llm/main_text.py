@@ -189,7 +189,8 @@ def training_pages(pages: list[str], seed: int = 11) -> Iterator[tuple[list[Bloc
         fresh: list[tuple[Block, int]] = []
         for (text, path, linked), label in zip(blocks, labels):
             if label:
-                fresh.append(((text, (*frame, *container, path[-1]), linked), 1))
+                inner = choice.choice(((path[-1],), (path[-1],), (path[-1],), ("ul", "li"), ("blockquote",), ("h2",)))
+                fresh.append(((text, (*frame, *container, *inner), linked), 1))
             if not label or choice.random() < 0.2:
                 other = text if not label else choice.choice(blocks)[0]
                 names = tuple("." + w for w in _WORD.findall(choice.choice(OTHER_NAMES)))
@@ -205,7 +206,7 @@ PLAIN_PAGE = ("<html><body><nav><ul><li><a href='/'>Home</a></li><li><a href='/n
               "</article><footer>&copy; All rights reserved</footer></body></html>")
 
 
-def fit_page_model(pages: DataFrame, sample_rows: int = 400, html_col: str = "html") -> BlockLabeller:
+def fit_page_model(pages: DataFrame, sample_rows: int = 250, html_col: str = "html") -> BlockLabeller:
     """Train on at most ``sample_rows`` pages with an article element, drawn by a hash of their content."""
     known = pages.select(F.col(html_col).alias("html")).where(F.lower("html").contains("<article") | F.lower("html").contains("<main"))
     rows = known.withColumn("hash", F.xxhash64("html")).orderBy("hash").limit(sample_rows).collect()
