@@ -26,7 +26,7 @@ from quarry.llm.wordhash import mix, text_chunks, word_hashes
 from quarry.sources.tables import read_table
 
 #: Characters of text in a block.
-BLOCK_CHARS = 12 << 20
+BLOCK_CHARS = 8 << 20
 #: Ends each text and stands before its first word.
 END = np.uint64(0x1234567890ABCDEF)
 #: Context-frequency buckets: the bit length of the context's count.
