@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.segments import SegmentTable
-from quarry.llm.wordhash import text_chunks
+from quarry.llm.wordhash import column_chunks
 from quarry.sources.tables import read_table
 
 SPACE = "▁"
@@ -193,10 +193,10 @@ def piece_ids(text: Column, model_path: str | None = None) -> Column:
 
     @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
     def encode(column: pa.Array) -> pa.Array:
-        codec, texts = _codec(model), [t or "" for t in column.to_pylist()]
+        codec = _codec(model)
         ids, counts, decoded = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], []
-        for part in text_chunks(texts):
-            found, sizes = codec.encode(texts[part])
+        for texts in column_chunks(column):
+            found, sizes = codec.encode(texts)
             ids.append(found)
             counts.append(sizes)
             decoded += codec.decode(found, sizes)

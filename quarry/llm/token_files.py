@@ -8,6 +8,7 @@ wants some documents, or only their lengths, touches few pages.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 import zlib
@@ -21,7 +22,7 @@ from pyspark.sql.types import LongType
 
 from quarry.llm.segments import SegmentTable
 from quarry.llm.storage import new_folder
-from quarry.llm.wordhash import text_chunks
+from quarry.llm.wordhash import column_chunks
 from quarry.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -33,8 +34,11 @@ WRITER_OPTIONS = {
     "parquet.page.write-checksum.enabled": "true",
     "compression": "zstd",
 }
-#: The tokenizer starts a new token wherever other text is followed by one of these.
+# The tokenizer starts a new token behind any text that white space follows, and behind a word that a digit or sign follows.
 _SEGMENT = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
+_LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+_LATIN_SEGMENT = re.compile(rf"\n(?=[{_LATIN}])|[ \t-\r]*[^ \t-\r{_LATIN}]*[{_LATIN}]+|[ \t-\r]*[^ \t-\r{_LATIN}]+|[ \t-\r]+")
+_NOT_LATIN = re.compile(rf"[^\t-\r -~{_LATIN}]")
 _OTHER_SPACE = re.compile(r"[^\S \t-\r]")
 
 
@@ -43,18 +47,24 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         self.library = tokenizers.Tokenizer.from_str(definition)
+        self._special = [token.content for token in self.library.get_added_tokens_decoder().values()]
         self._table = SegmentTable(self._encode)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.library.encode_batch(texts, add_special_tokens=False)]
-        return np.array([i for ids in found for i in ids], np.int32), np.array([len(ids) for ids in found], np.int64)
+        found = [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(itertools.chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, one after another, and the number of ids of each text.
+    def _segments(self, text: str) -> list[str]:
+        """Parts that can be encoded apart; a text with special tokens or rarer white space stays whole."""
+        if any(token in text for token in self._special):
+            return [text]
+        if not _NOT_LATIN.search(text):
+            return _LATIN_SEGMENT.findall(text)
+        return [text] if _OTHER_SPACE.search(text) else _SEGMENT.findall(text)
 
-        A text with rarer white space, which joins in longer tokens, stays whole.
-        """
-        return self._table.assemble([[t] if _OTHER_SPACE.search(t) else _SEGMENT.findall(t) for t in texts])
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after another, and the number of ids of each text."""
+        return self._table.assemble([self._segments(t) for t in texts])
 
 
 @functools.lru_cache(maxsize=2)
@@ -70,16 +80,16 @@ def token_ids(text: Column, end_id: int, tokenizer_path: str | None = None) -> C
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        encoder, texts, values, offset = _encoder(definition), [t or "" for t in column.to_pylist()], [], 0
+        encoder, values, offset = _encoder(definition), [np.zeros(0, np.int32)], 0
         offsets = [np.zeros(1, np.int64)]
-        for part in text_chunks(texts):
-            ids, counts = encoder.encode(texts[part])
+        for texts in column_chunks(column):
+            ids, counts = encoder.encode(texts)
             ends = np.cumsum(counts)
             values.append(np.insert(ids, ends, end_id))
             offsets.append(offset + ends + np.arange(1, len(ends) + 1))
             offset = offsets[-1][-1]
         return pa.ListArray.from_arrays(pa.array(np.concatenate(offsets).astype(np.int32)),
-                                        pa.array(np.concatenate(values or [[]]), pa.int32()))
+                                        pa.array(np.concatenate(values), pa.int32()))
 
     return encode(text)
 

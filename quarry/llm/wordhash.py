@@ -15,6 +15,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text hashed in one go; bounds the memory of a task to about fifty times as much.
 CHUNK_BYTES = 2 << 20
@@ -76,6 +78,16 @@ def text_chunks(texts: Sequence[str | None], chunk_bytes: int = CHUNK_BYTES,
         yield slice(first, len(texts))
 
 
+def column_chunks(column: pa.Array) -> Iterator[list[str]]:
+    """The texts of an Arrow column, missing ones as empty, in lists of about ``CHUNK_BYTES`` bytes."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
+    first = 0
+    while first < len(column):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + CHUNK_BYTES, "right")))
+        yield [t or "" for t in column.slice(first, last - first).to_pylist()]
+        first = last
+
+
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of runs of ``width`` words inside each text, and the number of runs of each text.
 
