@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.wordhash import text_chunks
+from quarry.llm.wordhash import column_chunks, text_chunks
 from quarry.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -103,10 +103,9 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
     """
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def predict(column: pa.Array) -> pa.Array:
-        texts = [(t or "").lower() for t in column.to_pylist()]
         names, scores = [], []
-        for part in text_chunks(texts, most=256):
-            present, has_letter = ngram_presence(texts[part])
+        for texts in (chunk[part] for chunk in column_chunks(column) for part in text_chunks(chunk, most=256)):
+            present, has_letter = ngram_presence([t.lower() for t in texts])
             if not model.languages:
                 has_letter[:] = False
                 value, best = np.zeros(len(has_letter)), np.zeros(len(has_letter), int)

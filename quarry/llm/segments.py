@@ -14,7 +14,7 @@ import numpy as np
 from quarry.llm.wordhash import segment_positions
 
 #: Segments kept; beyond it the table starts anew, which bounds memory and changes no result.
-TABLE_LIMIT = 800_000
+TABLE_LIMIT = 600_000
 
 
 class SegmentTable:
