@@ -189,8 +189,8 @@ def pos_cash_features(pos: DataFrame) -> DataFrame:
     Rows are reduced once to one row per loan; applicant figures, including
     the row-level counts and means, are combined from the loan rows.
     """
-    rows = pos.select("SK_ID_CURR", "SK_ID_PREV", "MONTHS_BALANCE", "CNT_INSTALMENT",
-                      "CNT_INSTALMENT_FUTURE", "NAME_CONTRACT_STATUS", "SK_DPD").dropDuplicates()
+    rows = pos.dropDuplicates().select("SK_ID_CURR", "SK_ID_PREV", "MONTHS_BALANCE", "CNT_INSTALMENT",
+                                       "CNT_INSTALMENT_FUTURE", "NAME_CONTRACT_STATUS", "SK_DPD")
     dpd = F.col("SK_DPD")
     month = F.col("MONTHS_BALANCE")
     loans = rows.groupBy("SK_ID_CURR", "SK_ID_PREV").agg(

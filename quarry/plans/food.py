@@ -32,9 +32,14 @@ def read_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(PRODUCT_SCHEMA).parquet(f"{data_dir.rstrip('/')}/food_products.parquet")
 
 
+#: End of the year 9999; later values are no dates.
+LAST_SECOND = 253_402_300_799
+
+
 def epoch_text(c: str):
     t = F.trim(F.col(c))
-    return F.when(t.rlike("^[0-9]+$"), F.timestamp_seconds(t.cast("long")))
+    seconds = t.try_cast("long")
+    return F.when(t.rlike("^[0-9]+$") & (seconds <= LAST_SECOND), F.timestamp_seconds(seconds))
 
 
 def clean_products(products: DataFrame) -> DataFrame:

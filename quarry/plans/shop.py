@@ -49,7 +49,7 @@ def order_timing_features(orders: DataFrame) -> DataFrame:
         F.hour(purchase).cast("int").alias("purchase_hour"),
         F.when(valid, _days(approved, purchase) * 24).alias("approval_hours"),
         F.when(valid, _days(delivered, purchase)).alias("delivery_days"),
-        F.when(valid, F.greatest(_days(delivered, estimate), F.lit(0.0))).alias("late_days"),
+        F.when(valid & delivered.isNotNull() & estimate.isNotNull(), F.greatest(_days(delivered, estimate), F.lit(0.0))).alias("late_days"),
         valid.alias("valid_dates"))
 
 
@@ -140,7 +140,7 @@ def customer_segment_stability_job(spark, data_dir, k: int = 4, seed: int = 0):
     rfm = customer_rfm_features(read_table(spark, data_dir, "shop_orders")).select(
         "customer_unique_id", "last_purchase")
     feats = _features(spark, data_dir).join(rfm, "customer_unique_id").persist()
-    t_max = feats.agg(F.max("last_purchase")).first()[0]
+    t_max = rfm.agg(F.max("last_purchase")).first()[0]
     rows = []
     for unit, days, steps in (("week", 7, 16), ("month", 30, 10)):
         base = None
@@ -174,7 +174,7 @@ SELECT order_id, dayname(order_purchase_timestamp) AS purchase_weekday,
     AS approval_hours,
   CASE WHEN ok THEN (epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp)) / 86400000000.0 END
     AS delivery_days,
-  CASE WHEN ok THEN greatest((epoch_us(order_delivered_customer_date) - epoch_us(order_estimated_delivery_date))
+  CASE WHEN ok AND order_delivered_customer_date IS NOT NULL AND order_estimated_delivery_date IS NOT NULL THEN greatest((epoch_us(order_delivered_customer_date) - epoch_us(order_estimated_delivery_date))
     / 86400000000.0, 0) END AS late_days,
   ok AS valid_dates
 FROM x

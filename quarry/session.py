@@ -8,7 +8,8 @@ when the session has none, which is the case in local tests.
 
 from __future__ import annotations
 
-import tempfile
+import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,18 +34,24 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return builder.getOrCreate()
 
 
+def stable_tag(*parts: object) -> str:
+    """Short name for the given values that every process derives alike."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh scratch folder when none is set.
+    """The session's checkpoint folder; a new one in the warehouse when none is set.
 
     On a cluster ``spark.checkpoint.dir`` names shared storage and is used as
-    it is.  Only an unset value (local runs) gets a new folder of its own.
+    it is.  An unset value gets a new folder beside the tables, which all
+    machines of a cluster share as well.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext._jsc.sc().getCheckpointDir()
         current = current.get() if current.isDefined() else None
     if not current:
-        current = tempfile.mkdtemp(prefix="quarry-ckpt-")
+        current = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints-{uuid.uuid4().hex}"
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
