@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.storage import sample_by_hash
 from quarry.sources.tables import read_table
 
 # Elements whose content is no text of the page.
@@ -209,8 +210,8 @@ PLAIN_PAGE = ("<html><body><nav><ul><li><a href='/'>Home</a></li><li><a href='/n
 def fit_page_model(pages: DataFrame, sample_rows: int = 250, html_col: str = "html") -> BlockLabeller:
     """Train on at most ``sample_rows`` pages with an article element, drawn by a hash of their content."""
     known = pages.select(F.col(html_col).alias("html")).where(F.lower("html").contains("<article") | F.lower("html").contains("<main"))
-    rows = known.withColumn("hash", F.xxhash64("html")).orderBy("hash").limit(sample_rows).collect()
-    return fit_labeller(list(training_pages([PLAIN_PAGE, *(r["html"] for r in rows)])))
+    rows = sorted(r["html"] for r in sample_by_hash(known, sample_rows, "html"))
+    return fit_labeller(list(training_pages([PLAIN_PAGE, *rows])))
 
 
 def main_text(page: Column, model: BlockLabeller) -> Column:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.session import checkpoint_dir
 
@@ -23,3 +24,13 @@ def write_out(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sample_by_hash(df: DataFrame, size: int, *columns: Column | str) -> list[Row]:
+    """At most ``size`` rows with the smallest hashes of the given columns, which is the same sample every time.
+
+    Only hashes are compared over all tasks; the driver gets the chosen rows alone.
+    """
+    hashed = F.xxhash64(*columns)
+    smallest = df.select(hashed.alias("hash")).orderBy("hash").limit(size).agg(F.max("hash")).first()[0]
+    return df.where(hashed <= smallest).limit(size).collect() if smallest is not None else []

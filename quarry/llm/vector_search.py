@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.storage import write_out
+from quarry.llm.storage import sample_by_hash, write_out
 from quarry.llm.vectors import matrix, usable, widen
 from quarry.sources.tables import read_table
 
@@ -132,7 +132,7 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, sample_
             usable(F.col("vector")) & F.col("id").isNotNull())
 
     rows = sound(vectors)
-    sample = sorted(rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).collect())
+    sample = sorted(sample_by_hash(rows, sample_rows, "id"))
     router = fit_router(matrix(pa.array([r["vector"] for r in sample], pa.list_(pa.float64()))), k=k, recall=recall)
 
     def parts(count: int):
