@@ -83,15 +83,16 @@ def fit_language_model(docs: DataFrame, sample_rows: int = 1600, id_col: str = "
                        label_col: str = "lang") -> LanguageModel:
     """Fit on at most ``sample_rows`` labelled documents, spread evenly over the languages.
 
-    Rows are drawn by a hash of their id, first within parts of each language,
-    so that a language of any size is ranked by many tasks.  Rows without a
-    label, text or id are not used.
+    Rows are drawn by a hash of their id.  Counting the rows of each range of
+    hashes first leaves only the lowest ranges of a language to be ranked.
+    Rows without a label, text or id are not used.
     """
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).alias("label")).dropna()
-    drawn = known.select("id", "label", F.xxhash64("id").alias("draw"), F.pmod(F.xxhash64(F.lit("part"), "id"), F.lit(256)).alias("part"))
-    for group in (["label", "part"], ["label"]):
-        order = Window.partitionBy(*group).orderBy("draw", "id")
-        drawn = drawn.withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= sample_rows)
+    drawn = known.select("id", "label", F.xxhash64("id").alias("draw")).withColumn("range", F.shiftright("draw", 52))
+    below = F.sum("count").over(Window.partitionBy("label").orderBy("range")) - F.col("count")
+    lowest = drawn.groupBy("label", "range").count().withColumn("below", below).where(F.col("below") < sample_rows)
+    nth = F.row_number().over(Window.partitionBy("label").orderBy("draw", "id"))
+    drawn = drawn.join(lowest, ["label", "range"], "left_semi").withColumn("nth", nth)
     ids = [r["id"] for r in drawn.orderBy("nth", "label").limit(sample_rows).collect()]
     rows = known.where(F.col("id").isin(ids)).limit(2 * sample_rows).collect() if ids else []
     rows.sort(key=lambda r: (r["id"], r["label"], r["text"]))
