@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.storage import write_out
 from quarry.sources.tables import read_table
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -42,8 +43,10 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     table gives an empty table.
 
     Only 128 bits per line are shuffled to count documents, combined before
-    the shuffle, so a line found everywhere costs one row per task.  The texts
-    move once, to meet the positions of their dropped lines.
+    the shuffle, so a line found everywhere costs one row per task.  Shared
+    lines are written before they meet their places in the documents, which
+    lets Spark split the places of a very common line over several tasks.  The
+    texts move once, to meet the positions of their dropped lines.
     """
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("version", F.xxhash64("text"))
@@ -56,7 +59,8 @@ def drop_shared_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     else:
         per_doc = lines.groupBy("h1", "h2", "doc").agg(F.lit(1).alias("one"))
         shared = per_doc.groupBy("h1", "h2").agg(F.min("doc").alias("first"), F.sum("one").alias("docs")).where(F.col("docs") >= min_docs)
-    dropped = (lines.join(shared.select("h1", "h2", "first"), ["h1", "h2"]).where("doc > first")
+    shared = write_out(shared.select("h1", "h2", "first"), "shared")
+    dropped = (lines.join(shared, ["h1", "h2"]).where("doc > first")
                .groupBy("doc", "version").agg(F.array_sort(F.collect_set("position")).alias("positions")))
     split = F.split("text", "\n")
     return rows.join(dropped, ["doc", "version"], "left").select(
