@@ -12,9 +12,11 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Point the neighbours of each node at the smallest of them.
 
     ``larger`` moves the neighbours above a node, otherwise those below it.
+    The smallest neighbours are written first, so that Spark can split the
+    join of a node with very many neighbours over several tasks.
     """
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if larger else edges
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
+    least = write_out(both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least")), "least")
     moved = both.join(least, "a")
     if larger:
         return moved.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
