@@ -115,7 +115,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         for t, (i, j) in enumerate(itertools.combinations(range(COLLECTIONS), 2))])).alias("key"))
     leaders = keys.groupBy("key").agg(F.min("first").alias("leader"), F.max("first").alias("last")).where("leader < last")
     members = write_out(keys.join(leaders, "key").select("leader", "first").distinct(), "members")
-    blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = write_out(members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "blocks")
     dealt = (members.join(blocks, "leader").withColumn("own", F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("first", "leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
