@@ -101,50 +101,23 @@ def small_distinct_counts(df: DataFrame, columns: list[str], limit: int = 64) ->
     return out
 
 
-def fit_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
-    """Distinct non-null levels (as text, sorted) of bounded-cardinality columns."""
-    counts = small_distinct_counts(df, columns, MAX_LEVELS)
-    too_many = [c for c, n in counts.items() if n is None]
-    if too_many:
-        raise ValueError(f"columns with more than {MAX_LEVELS} levels: {too_many}")
-    row = df.agg(*[F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(c)
-                   for c in columns]).first()
-    return {c: list(row[c]) for c in columns}
-
-
 def one_hot_long(df: DataFrame, key: str, columns: list[str],
                  nan_as_category: bool = True) -> DataFrame:
-    """(key, indicator, value): one row per input row and indicator."""
-    levels = fit_levels(df, columns)
-    entries = []
-    for c in columns:
-        text = F.col(c).cast("string")
-        for lvl in levels[c]:
-            entries.append(F.struct(F.lit(f"{c}_{lvl}").alias("indicator"),
-                                    F.when(text == lvl, 1).otherwise(0).alias("value")))
-        if nan_as_category:
-            entries.append(F.struct(F.lit(f"{c}_nan").alias("indicator"),
-                                    F.when(F.col(c).isNull(), 1).otherwise(0).alias("value")))
-    if not entries:
-        schema = f"{key} bigint, indicator string, value int"
-        return df.sparkSession.createDataFrame([], schema)
-    return (df.select(F.col(key), F.explode(F.array(*entries)).alias("e"))
-            .select(F.col(key), F.col("e.indicator").alias("indicator"),
-                    F.col("e.value").cast("int").alias("value")))
-
-
-def one_hot_wide(df: DataFrame, columns: list[str], nan_as_category: bool = True,
-                 levels: dict[str, list[str]] | None = None) -> DataFrame:
-    """Replace each column by ``{col}_{level}`` 0/1 indicators in one select."""
-    levels = levels or fit_levels(df, columns)
-    out = [F.col(c) for c in df.columns if c not in columns]
-    for c in columns:
-        text = F.col(c).cast("string")
-        for lvl in levels[c]:
-            out.append(F.when(text == lvl, 1).otherwise(0).alias(f"{c}_{lvl}"))
-        if nan_as_category:
-            out.append(F.when(F.col(c).isNull(), 1).otherwise(0).alias(f"{c}_nan"))
-    return df.select(*out)
+    """(key, indicator, value): one row per input row and indicator.
+
+    The result is the product of rows and levels, so the rows are joined with
+    the table of all levels, however many there are.
+    """
+    cells = [F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("level")) for c in columns]
+    if not cells:
+        return df.select(key, F.lit("").alias("indicator"), F.lit(0).alias("value")).where(F.lit(False))
+    levels = df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*").where("level IS NOT NULL").distinct()
+    if nan_as_category:
+        levels = levels.unionByName(df.sparkSession.createDataFrame([(c, None) for c in columns], levels.schema))
+    own = F.create_map(*[x for c in columns for x in (F.lit(c), F.col(c).cast("string"))])
+    return df.select(key, own.alias("own")).crossJoin(levels).select(
+        key, F.concat_ws("_", "name", F.coalesce("level", F.lit("nan"))).alias("indicator"),
+        F.element_at("own", F.col("name")).eqNullSafe(F.col("level")).cast("int").alias("value"))
 
 
 def categorical_candidates(df: DataFrame, exclude: tuple[str, ...], lo: int = 4,

@@ -2,10 +2,11 @@
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import clustering, neighbours, profile, stats
+from quarry.operators import clustering, encoding, neighbours, profile, series_kernels, stats
 from quarry.plans import food, shop
 from quarry.session import stable_tag
 
@@ -57,3 +58,26 @@ def test_date_text_of_many_digits(spark):
 
 def test_tag_is_the_same_in_every_process():
     assert stable_tag("a", 1) == "391d545b6971354e"
+
+
+def test_clusters_of_few_rows(spark):
+    rows = spark.createDataFrame([(i, float(i % 3), 0.0, None) for i in range(9)], "id long, x double, y double, c string")
+    labelled, centres = clustering.kmeans(rows, ["x", "y"], 4, seed=1)
+    assert sorted(map(tuple, centres)) == [(0.0, 0.0), (1.0, 0.0), (2.0, 0.0)]
+    found = clustering.kprototypes(rows, ["x", "y"], ["c"], 3, seed=1).select("x", "cluster").distinct().collect()
+    assert len(found) == len({r["cluster"] for r in found}) == 3
+
+
+def test_one_hot_of_many_levels(spark):
+    rows = spark.range(200).select("id", F.when(F.col("id") > 0, F.col("id")).cast("string").alias("c"))
+    found = encoding.one_hot_long(rows, "id", ["c"])
+    assert found.count() == 200 * 200
+    assert {(r["id"], r["indicator"]) for r in found.where("value = 1").collect()} == {(i, f"c_{i or 'nan'}") for i in range(200)}
+
+
+def test_smoothing_and_scores_of_short_series():
+    one = pd.DataFrame({"ts": pd.to_datetime(["2020-01-01"]), "v1": [5.0]})
+    smoothed = series_kernels.exponential_smoothing_kernel(steps=2)("s", one)
+    assert smoothed["value"].tolist() == [5.0, 5.0, 5.0]
+    scored = series_kernels.forecast_evaluation_kernel()("s", one)
+    assert scored["model"].tolist() == list(series_kernels.SMOOTHING_FORMS) and scored["mae"].isna().all()
