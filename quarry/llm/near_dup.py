@@ -22,7 +22,7 @@ from quarry.llm.wordhash import mix, shingle_hashes, text_chunks, word_hashes
 from quarry.sources.tables import read_table
 
 COLLECTIONS, VALUES = 12, 3
-#: Documents compared in one task at a time; larger groups are dealt out as pairs of such blocks.
+#: Documents compared in one task at a time; larger groups are dealt out in such blocks.
 BLOCK = 512
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, COLLECTIONS * VALUES, dtype=np.uint64) | np.uint64(1)
 
@@ -87,6 +87,53 @@ def link_groups(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> np.nda
     return group
 
 
+def _block_links(dealt: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (``leader``, ``a``, ``b``) that connect the documents dealt to the same ``leader``, ``low`` and ``high``."""
+    def links(table: pa.Table) -> pa.Table:
+        shingles, sizes = shingle_sets(table["text"].to_pylist(), width)
+        rows = table.select(["leader", "first"]).filter(pa.array(sizes > 0))
+        ids = rows["first"].to_numpy()
+        group = link_groups(shingles, sizes[sizes > 0], percent)
+        moved = np.flatnonzero(group != np.arange(len(ids)))
+        return pa.table({"leader": rows["leader"].to_numpy()[moved], "a": ids[moved], "b": ids[group[moved]]})
+
+    return (dealt.hint("merge").join(texts, "first").groupBy("leader", "low", "high")
+            .applyInArrow(links, "leader bigint, a bigint, b bigint"))
+
+
+def _group_links(members: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar documents (``first``) of each group (``leader``).
+
+    A group is dealt out in blocks of about 512 documents, each with the
+    leader's text beside it.  That joins nearly all of a large group of near
+    copies, and two documents that are already joined need no comparison.  In
+    a second pass, those outside the group's largest part meet every block, so
+    no link between different parts is lost, and the work grows with the group
+    and not with its square.
+    """
+    blocks = write_out(members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "blocks")
+    placed = members.join(blocks, "leader").withColumn("block", F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int"))
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own_block = F.when(F.col("first") == F.col("leader"), every_block).otherwise(F.array("block"))
+    within = write_out(_block_links(placed.select("leader", "first", F.explode(own_block).alias("low"), F.lit(0).alias("high")),
+                                    texts, width, percent), "links")
+
+    large = blocks.where("blocks > 1")
+    joined = connected_components(within.join(large, "leader", "left_semi").select("a", "b")).withColumnRenamed("node", "first")
+    parts = write_out(placed.where("blocks > 1").join(joined, "first", "left")
+                      .withColumn("part", F.coalesce("component", "first")).drop("component"), "parts")
+    largest = write_out(parts.groupBy("leader", "part").agg(F.count("*").alias("n")).groupBy("leader").agg(
+        F.max_by("part", F.struct("n", "part")).alias("main"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK).cast("int").alias("rests")).where("rests > 0"), "largest")
+    split = parts.join(largest, "leader")
+    everyone = split.select("leader", "first", F.col("block").alias("low"),
+                            F.explode(F.sequence(F.lit(0), F.col("rests") - 1)).alias("high"))
+    outside = split.where("part <> main").select("leader", "first", F.explode(every_block).alias("low"),
+                                                 F.pmod(F.xxhash64("first", F.lit(1)), F.col("rests")).cast("int").alias("high"))
+    between = _block_links(everyone.unionByName(outside).distinct(), texts, width, percent)
+    return within.unionByName(between).select("a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           width: int = 5, percent: int = 80) -> DataFrame:
     """Each document's ``n_shingles``, ``component_id`` and whether it is ``kept``.
@@ -101,9 +148,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     Equal sets are joined first, through a 128-bit hash, so that exact copies
     cost no comparison.  Documents that share a table key go to the group of
-    that key's smallest id, and all links inside a group are found on full
-    shingle sets, in pairs of blocks of 512 documents; only links that connect
-    something leave a task, never the pairs.
+    that key's smallest id, where ``_group_links`` finds their links on full
+    shingle sets.
     """
     sketches = write_out(docs.select(F.col(id_col).cast("long").alias("doc_id"), _sketch(width)(text_col).alias("s"))
                          .select("doc_id", "s.*"), "sketches")
@@ -115,22 +161,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         for t, (i, j) in enumerate(itertools.combinations(range(COLLECTIONS), 2))])).alias("key"))
     leaders = keys.groupBy("key").agg(F.min("first").alias("leader"), F.max("first").alias("last")).where("leader < last")
     members = write_out(keys.join(leaders, "key").select("leader", "first").distinct(), "members")
-    blocks = write_out(members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")), "blocks")
-    dealt = (members.join(blocks, "leader").withColumn("own", F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("first", "leader", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     texts = docs.select(F.col(id_col).cast("long").alias("first"), F.col(text_col).alias("text"))
-
-    def links(table: pa.Table) -> pa.Table:
-        shingles, sizes = shingle_sets(table["text"].to_pylist(), width)
-        ids = table["first"].to_numpy()[sizes > 0]
-        group = link_groups(shingles, sizes[sizes > 0], percent)
-        moved = np.flatnonzero(group != np.arange(len(ids)))
-        return pa.table({"a": ids[moved], "b": ids[group[moved]]})
-
-    found = dealt.hint("merge").join(texts, "first").groupBy("leader", "low", "high").applyInArrow(links, "a bigint, b bigint")
     copies = known.join(classes.select("set1", "set2", "first"), ["set1", "set2"]).select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    groups = connected_components(found.unionByName(copies)).withColumnRenamed("node", "doc_id")
+    groups = connected_components(_group_links(members, texts, width, percent).unionByName(copies)).withColumnRenamed("node", "doc_id")
     return sketches.join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         F.coalesce(F.col("component").isNull() | (F.col("component") == F.col("doc_id")), F.lit(True)).alias("kept"))

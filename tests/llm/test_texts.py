@@ -46,7 +46,9 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, SCHEMA).repartition(5)
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
+@pytest.mark.parametrize("block", [near_dup.BLOCK, 2])
+def test_near_duplicates_match_all_pairs(docs, rows, block, monkeypatch):
+    monkeypatch.setattr(near_dup, "BLOCK", block)
     sets = {}
     for doc, text, *_ in rows:
         words = WORD.findall((text or "").translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")))
