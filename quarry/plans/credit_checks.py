@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import new_result_dir
 from quarry.sources import read_table, write_parquet
 
 NO_DATE = 365243
@@ -76,8 +77,10 @@ def credit_integrity_report(tables: dict[str, DataFrame], quarantine_dir: str |
     return spark.createDataFrame(rows, "table_name string, check_name string, n_rows bigint")
 
 
-def credit_integrity_report_job(spark, data_dir):
-    return credit_integrity_report({t: read_table(spark, data_dir, t) for t in TABLES})
+def credit_integrity_report_job(spark, data_dir, quarantine_dir: str | None = None):
+    """The report; the failing rows go to ``quarantine_dir`` (a new folder if not given)."""
+    return credit_integrity_report({t: read_table(spark, data_dir, t) for t in TABLES},
+                                   quarantine_dir or new_result_dir(spark, "credit_quarantine"))
 
 
 def baseline_flat_features(tables: dict[str, DataFrame]) -> DataFrame:

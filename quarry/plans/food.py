@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.cleaning import drop_all_null_columns
+from quarry.session import cut_lineage, new_result_dir
 from quarry.sources import write_parquet
 
 TEXT_COLUMNS = ["code", "creator", "created_t", "last_modified_t", "product_name", "quantity", "brands",
@@ -56,9 +57,9 @@ def clean_products(products: DataFrame) -> DataFrame:
 
 
 def food_products_cleaning_job(spark, data_dir, out_dir: str | None = None):
-    cleaned = clean_products(read_products(spark, data_dir))
-    if out_dir:
-        write_parquet(cleaned, f"{out_dir}/food_products_clean")
+    """The cleaned products, also written to ``out_dir`` (a new folder if not given)."""
+    cleaned = cut_lineage(clean_products(read_products(spark, data_dir)))
+    write_parquet(cleaned, f"{out_dir or new_result_dir(spark, 'food_products')}/food_products_clean")
     return cleaned
 
 
@@ -88,8 +89,8 @@ def regression_leaderboard_job(spark, data_dir, seed: int = 0):
     train, test = rows.filter(~F.col("is_test")), rows.filter(F.col("is_test"))
     n_train, n_test = train.count(), test.count()
     schema = "model string, rmse double, rmsle double, r2 double, fit_seconds double"
-    if n_train < 25 or n_test == 0:
-        # too few rows for five-fold search: the table still lists every model
+    if n_train == 0 or n_test == 0:
+        # nothing to fit or to score: the table still lists every model
         rows.unpersist()
         return spark.createDataFrame([(m, None, None, None, None) for m in
                                       ("linear", "forest", "boosting", "boosting_search")], schema)
@@ -111,11 +112,18 @@ def regression_leaderboard_job(spark, data_dir, seed: int = 0):
              for _ in range(10)]
     maps = [{gbt.maxDepth: d, gbt.maxIter: i, gbt.stepSize: s} for d, i, s in draws]
     # mean squared log error is the squared error of log1p-transformed targets
-    cv = CrossValidator(estimator=Pipeline(stages=[assembler, gbt]), estimatorParamMaps=maps,
-                        evaluator=RegressionEvaluator(labelCol="log_label", metricName="mse"),
-                        numFolds=5, seed=seed, parallelism=8)
+    search = Pipeline(stages=[assembler, gbt])
     t0 = time.perf_counter()
-    best = cv.fit(train.withColumn("log_label", F.log1p("label")))
+    # equal rows share a fold; with very few rows, some of the five folds have none and are left out
+    hashed = F.pmod(F.xxhash64(F.lit(seed), "label", *REGRESSION_FEATURES), F.lit(5))
+    folds = sorted(r[0] for r in train.select(hashed).distinct().collect())
+    data = train.withColumn("log_label", F.log1p("label")).withColumn(
+        "fold", (F.array_position(F.array(*map(F.lit, folds)), hashed) - 1).cast("int"))
+    if len(folds) > 1:
+        best = CrossValidator(estimator=search, estimatorParamMaps=maps, numFolds=len(folds), foldCol="fold", seed=seed,
+                              evaluator=RegressionEvaluator(labelCol="log_label", metricName="mse"), parallelism=8).fit(data)
+    else:
+        best = search.fit(data, maps[0])
     secs = time.perf_counter() - t0
     pred = best.transform(test).withColumn("prediction", F.expm1("prediction"))
     out.append(("boosting_search", *_scores(pred), secs))

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from quarry.operators import series_kernels as K
 from quarry.operators import timeseries as TS
+from quarry.session import cut_lineage, new_result_dir
 from quarry.sources import read_table, write_parquet
 
 READINGS_SCHEMA = T.StructType([
@@ -31,8 +32,11 @@ def write_hourly_grid(df: DataFrame, path: str) -> None:
     write_parquet(df, path, partition_by=["series_key"])
 
 
-def series_hourly_grid_job(spark, data_dir):
-    return grid(spark, data_dir)
+def series_hourly_grid_job(spark, data_dir, out_dir: str | None = None):
+    """The hourly grid, also written by series to ``out_dir`` (a new folder if not given)."""
+    hourly = cut_lineage(grid(spark, data_dir))
+    write_hourly_grid(hourly, f"{out_dir or new_result_dir(spark, 'hourly_grid')}/series_hourly")
+    return hourly
 
 
 def time_delay_embedding_job(spark, data_dir):

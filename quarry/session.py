@@ -9,6 +9,7 @@ when the session has none, which is the case in local tests.
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,6 +58,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
+def new_result_dir(spark: SparkSession, job: str) -> str:
+    """A folder of its own for what one run of a job writes; its path is logged."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex}"
+    logging.getLogger("quarry").info("%s writes to %s", job, path)
+    return path
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of ``df`` into the session's checkpoint folder."""
     checkpoint_dir(df.sparkSession)

@@ -51,11 +51,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", header: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", header: bool = True) -> None:
     df.write.mode(mode).option("header", header).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> None:
     writer = df.write.mode(mode)
     if partition_by:

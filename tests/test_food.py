@@ -21,3 +21,9 @@ def test_leaderboard_linear_fit(spark, sf01):
     rows = {r.model: r for r in food.regression_leaderboard_job(spark, sf01).collect()}
     assert set(rows) == {"linear", "forest", "boosting", "boosting_search"}
     assert rows["linear"].r2 >= 0.9
+
+
+def test_leaderboard_scores_every_model_on_few_rows(spark, sf001):
+    rows = food.regression_leaderboard_job(spark, sf001).collect()
+    assert {r.model for r in rows} == {"linear", "forest", "boosting", "boosting_search"}
+    assert all(r.rmse >= 0 and r.rmsle >= 0 for r in rows)
