@@ -2,8 +2,9 @@
 
 ``STAGES`` lists the steps in order.  Each takes ``(spark, docs, sf_dir)`` and
 returns a table; every step but the last returns the columns of the documents
-it was given, so steps can be left out or run alone.  ``run`` applies them all
-and writes each result before the next step reads it.
+it was given, so steps can be left out or run alone.  Mixing adds ``position``,
+as files are not read in the order in which they were written.  ``run`` applies
+all steps and writes each result before the next step reads it.
 """
 
 from __future__ import annotations
@@ -40,14 +41,15 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, ordered over files and rows so that their sources are mixed in equal shares."""
-    mixed = mix_sources(docs)
-    return mixed.repartitionByRange("position").sortWithinPartitions("position").select("row.*")
+    """All documents and their ``position`` in an order that mixes their sources in equal shares."""
+    mixed = mix_sources(docs.drop("position"))
+    return mixed.repartitionByRange("position").sortWithinPartitions("position").select("row.*", "position")
 
 
 def encoded_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document, and the text they decode to."""
-    return encode_pieces(docs).select(*[F.col("row").getField(c).alias(c) for c in ("doc_id", "lang", "source")],
+    """Token ids of each document, the text they decode to, and its ``position`` if the documents were mixed."""
+    kept = [c for c in ("doc_id", "lang", "source", "position") if c in docs.columns]
+    return encode_pieces(docs).select(*[F.col("row").getField(c).alias(c) for c in kept],
                                       F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "decoded")
 
 
@@ -61,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table."""
+    """Apply all stages to the documents table; sorted by ``position``, the result is in mixed order."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = write_out(stage(spark, docs, sf_dir), name)

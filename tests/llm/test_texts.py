@@ -13,8 +13,9 @@ import pytest
 import sentencepiece
 import tokenizers
 
+import corpus_pipeline
 from quarry.llm import language, line_dedup, main_text, mixing, near_dup, pieces, text_scoring, token_files
-from quarry.llm.storage import new_folder
+from quarry.llm.storage import new_folder, write_out
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, row string, position int"
@@ -141,6 +142,15 @@ def test_every_source_keeps_its_share(docs, rows):
         assert all(abs(done[name] - share * (slot + 1)) < 1 for name, share in shares.items())
 
 
+def test_mixed_order_outlasts_files(spark):
+    docs = spark.createDataFrame([(i, f"text {i}", "en", f"s{i % 4}") for i in range(640)], "doc_id long, text string, lang string, source string")
+    mixed = write_out(corpus_pipeline.mixed_sources(spark, docs, "").repartition(7), "mixed")
+    found = corpus_pipeline.encoded_pieces(spark, mixed, "").orderBy("position").collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(640))
+    for start in range(0, 640, 64):
+        assert set(collections.Counter(r["source"] for r in found[start:start + 64]).values()) == {16}
+
+
 def test_language_of_held_out_texts(spark):
     rnd = random.Random(3)
     words = {"aa": "der und nicht eine mit sich auch".split(), "bb": "les des est une dans pour qui".split()}
