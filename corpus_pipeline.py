@@ -41,7 +41,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents and their ``position`` in an order that mixes their sources in equal shares."""
+    """All documents and their ``position`` in an order that mixes their sources evenly, by size."""
     mixed = mix_sources(docs.drop("position"))
     return mixed.repartitionByRange("position").sortWithinPartitions("position").select("row.*", "position")
 

@@ -19,6 +19,8 @@ from quarry.sources.tables import read_table
 
 #: Documents of one source shuffled and numbered by one task.
 BUCKET_ROWS = 2000
+#: Slots that all sources share in proportion to their sizes if no shares are given.
+PERIOD = 1000
 PHASES = "array<struct<first: bigint, offset: bigint, period: bigint, slots: array<int>>>"
 
 
@@ -75,7 +77,9 @@ def mix_sources(docs: DataFrame, shares: Mapping[str, int] | None = None, id_col
     """Place every document in an order that mixes its sources to their target shares.
 
     ``shares`` gives whole-number target shares by source; sources that it
-    does not name, a missing source among them, get 1.  Returns one row per
+    does not name, a missing source among them, get 1.  Without ``shares`` each
+    source gets its part of all documents, in thousandths and at least one, so
+    that all last almost to the end and none is left over alone.  Returns one row per
     input row: ``row`` (all input columns), ``source_rank`` (place in the
     shuffled source, from 0), ``slot`` (of its block), ``phase`` (0 while all
     sources last) and ``position``, by which the table is to be read.
@@ -88,12 +92,15 @@ def mix_sources(docs: DataFrame, shares: Mapping[str, int] | None = None, id_col
     is numbered in buckets of about 2000 documents, so a large one is spread
     over many tasks.
     """
-    shares = {f"={name}": int(share) for name, share in (shares or {}).items()}
     rows = docs.select(F.struct("*").alias("row"), _source_key(F.col(source_col)).alias("key"),
                        F.xxhash64(F.lit("mix"), id_col).alias("hash"), F.col(id_col).alias("id"))
     counts = {r["key"]: r["count"] for r in rows.groupBy("key").count().collect()}
     blocks = {key: -(-n // block_rows) for key, n in counts.items()}
-    plan = mixing_plan(blocks, {key: max(1, shares.get(key, 1)) for key in counts})
+    if shares is None:
+        targets = {key: round(PERIOD * n / sum(counts.values())) for key, n in counts.items()}
+    else:
+        targets = {f"={name}": int(share) for name, share in shares.items()}
+    plan = mixing_plan(blocks, {key: max(1, targets.get(key, 1)) for key in counts})
     sources = docs.sparkSession.createDataFrame(
         [(key, -(-counts[key] // BUCKET_ROWS), phases) for key, phases in plan.items()],
         f"key string, buckets int, phases {PHASES}")
@@ -114,6 +121,6 @@ def mix_sources(docs: DataFrame, shares: Mapping[str, int] | None = None, id_col
 
 
 def source_mix_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mixed order of all documents with the sources in equal shares."""
+    """Mixed order of all documents, each source having its part of all documents as its share."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "source"])
     return mix_sources(docs).select("row.*", "source_rank", "phase", "slot", "position")

@@ -142,6 +142,15 @@ def test_every_source_keeps_its_share(docs, rows):
         assert all(abs(done[name] - share * (slot + 1)) < 1 for name, share in shares.items())
 
 
+def test_sources_of_unequal_size_last_to_the_end(spark):
+    docs = spark.createDataFrame([(i, "hot" if i % 2 else f"s{i % 10}") for i in range(2000)], "doc_id long, source string")
+    placed = sorted(mixing.mix_sources(docs, block_rows=4).collect(), key=lambda r: r["position"])
+    done = 0
+    for n, r in enumerate(placed, 1):
+        done += r["row"]["source"] == "hot"
+        assert abs(done - n / 2) < 8
+
+
 def test_mixed_order_outlasts_files(spark):
     docs = spark.createDataFrame([(i, f"text {i}", "en", f"s{i % 4}") for i in range(640)], "doc_id long, text string, lang string, source string")
     mixed = write_out(corpus_pipeline.mixed_sources(spark, docs, "").repartition(7), "mixed")
