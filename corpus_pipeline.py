@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.language import UNDETERMINED, fit_language_model, predicted_language
+from quarry.llm.language import UNDETERMINED, fit_language_model, fold, least_score, predicted_language
 from quarry.llm.line_dedup import drop_shared_lines
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_dup import near_duplicate_groups
@@ -22,9 +22,18 @@ from quarry.sources.tables import read_table
 
 
 def recognised_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with a text in some language; those without any letter go."""
-    language = predicted_language(F.col("text"), fit_language_model(docs))
-    return docs.where(language["lang_pred"] != UNDETERMINED)
+    """Documents with a text in some language; a missing ``lang`` is filled in with the predicted one.
+
+    Texts without any letter go.  Texts without a ``lang`` also go if they
+    score lower than every labelled text that was held out from training.
+    """
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = fit_language_model(docs.where(~held_out))
+    least = least_score(docs.where(held_out & F.col("lang").isNotNull()), model)
+    scored = docs.select(F.struct("*").alias("row"), predicted_language(F.col("text"), model).alias("p"))
+    known = scored.where((F.col("p.lang_pred") != UNDETERMINED) & (F.col("row.lang").isNotNull() | (F.col("p.score") >= least)))
+    new = {"lang": F.coalesce("row.lang", "p.lang_pred")}
+    return known.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -122,7 +122,14 @@ def predicted_language(text: Column, model: LanguageModel) -> Column:
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores or [[]]), pa.float64())],
                                           ["lang_pred", "score"])
 
-    return predict(text)
+    # Otherwise Spark predicts a second time for a filter on the result.
+    return predict.asNondeterministic()(text)
+
+
+def least_score(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> float:
+    """Lowest score of all texts with a letter; 0 if there is none."""
+    scores = docs.select(predicted_language(F.col(text_col), model).alias("p")).where(F.col("p.lang_pred") != UNDETERMINED)
+    return scores.agg(F.min("p.score")).first()[0] or 0.0
 
 
 def fold(id_column: Column, folds: int) -> Column:

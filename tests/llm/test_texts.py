@@ -171,6 +171,17 @@ def test_language_of_held_out_texts(spark):
     assert all(r["p"]["lang_pred"] == r["lang"] and 0 <= r["p"]["score"] <= 1 for r in found)
 
 
+def test_language_step_fills_in_and_rejects(spark):
+    rnd = random.Random(3)
+    words = {"aa": "der und nicht eine mit sich auch".split(), "bb": "les des est une dans pour qui".split()}
+    rows = [(i, " ".join(rnd.choices(words[lang], k=8)), lang) for i in range(200) for lang in (rnd.choice(["aa", "bb"]),)]
+    # Made up for the test: texts without a label, noise, and a labelled text without letters.
+    odd = [(1000, "und nicht mit der", None), (1001, "pour les dans", None), (1002, "12 x 34 !", None), (1003, "жщ ъы", None), (1004, "12 34", "aa")]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["lang"] for r in corpus_pipeline.recognised_language(spark, docs, "").collect()}
+    assert found == {i: lang for i, _, lang in rows} | {1000: "aa", 1001: "bb"}
+
+
 def test_main_text(spark):
     page = ("<html><nav><a href=x>Home</a></nav><script>'</p>'</script><div class='entry content'><h1>A &amp; B</h1><p>First  text,\nwith <b>bold</b> words.<p>Second text.</div>"
             "<div class=comments><p>I like it.</p></div><footer>end</footer></html>")
