@@ -3,8 +3,9 @@
 A plain banding scheme needs fresh MinHash values for every table.  Here a few
 small *collections* of values are computed, and every pair of collections
 makes the key of one table: 12 collections of 3 values give 66 tables from 36
-values.  Two documents are compared if two of their collections agree, which
-documents of similarity 0.85 miss with a probability of about 0.0002.
+values.  Two documents are compared if two of their collections agree.  There
+are as many collections as it takes for documents just similar enough to miss
+each other with a probability of about 0.0002: 12 from 0.85 on, 16 for 0.8.
 """
 
 from __future__ import annotations
@@ -21,10 +22,18 @@ from quarry.llm.storage import write_out
 from quarry.llm.wordhash import mix, shingle_hashes, text_chunks, word_hashes
 from quarry.sources.tables import read_table
 
+#: Fewest collections, and values in each.
 COLLECTIONS, VALUES = 12, 3
+#: Highest probability that two documents at the threshold are not compared.
+MISSED = 0.00025
 #: Documents compared in one task at a time; larger groups are dealt out in such blocks.
 BLOCK = 512
-_FACTORS = np.random.default_rng(7).integers(1, 1 << 63, COLLECTIONS * VALUES, dtype=np.uint64) | np.uint64(1)
+
+
+def collections_for(percent: int) -> int:
+    """How many collections it takes for two of them to agree at ``percent`` similarity, but for ``MISSED``."""
+    agree = (percent / 100) ** VALUES
+    return next(n for n in itertools.count(COLLECTIONS) if (1 - agree) ** n + n * agree * (1 - agree) ** (n - 1) <= MISSED)
 
 
 def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,23 +45,25 @@ def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.nd
     return np.concatenate(sets or [np.zeros(0, np.uint64)]), np.array([len(s) for s in sets], np.int64)
 
 
-def _sketch(width: int):
+def _sketch(width: int, collections: int):
+    factors = np.random.default_rng(7).integers(1, 1 << 63, collections * VALUES, dtype=np.uint64) | np.uint64(1)
+
     @F.arrow_udf("struct<n_shingles: bigint, set1: bigint, set2: bigint, collections: array<bigint>>")
     def sketch(column: pa.Array) -> pa.Array:
         shingles, sizes = shingle_sets(column.to_pylist(), width)
         full = sizes > 0
         first = (np.cumsum(sizes) - sizes)[full]
-        found = np.zeros((len(sizes), COLLECTIONS), np.uint64)
+        found = np.zeros((len(sizes), collections), np.uint64)
         sums = np.zeros((2, len(sizes)), np.uint64)
         if len(first):
             sums[0, full] = np.add.reduceat(mix(shingles), first)
             sums[1, full] = np.add.reduceat(mix(shingles ^ np.uint64(0xA5A5A5A5A5A5A5A5)), first)
-            for k, factor in enumerate(_FACTORS):
+            for k, factor in enumerate(factors):
                 mixed = shingles * factor
                 mixed ^= mixed >> np.uint64(32)
                 least = np.minimum.reduceat(mixed * factor, first)
                 found[full, k // VALUES] = mix(found[full, k // VALUES] * np.uint64(31) + least)
-        offsets = np.arange(len(sizes) + 1, dtype=np.int32) * COLLECTIONS
+        offsets = np.arange(len(sizes) + 1, dtype=np.int32) * collections
         return pa.StructArray.from_arrays(
             [pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums),
              pa.ListArray.from_arrays(pa.array(offsets), pa.array(found.ravel().view(np.int64)))],
@@ -151,14 +162,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     that key's smallest id, where ``_group_links`` finds their links on full
     shingle sets.
     """
-    sketches = write_out(docs.select(F.col(id_col).cast("long").alias("doc_id"), _sketch(width)(text_col).alias("s"))
+    collections = collections_for(percent)
+    sketches = write_out(docs.select(F.col(id_col).cast("long").alias("doc_id"), _sketch(width, collections)(text_col).alias("s"))
                          .select("doc_id", "s.*"), "sketches")
     known = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = write_out(known.groupBy("set1", "set2").agg(
         F.min("doc_id").alias("first"), F.first("collections").alias("collections")), "classes")
     keys = classes.select("first", F.explode(F.array(*[
         F.xxhash64(F.lit(t), F.col("collections")[i], F.col("collections")[j])
-        for t, (i, j) in enumerate(itertools.combinations(range(COLLECTIONS), 2))])).alias("key"))
+        for t, (i, j) in enumerate(itertools.combinations(range(collections), 2))])).alias("key"))
     leaders = keys.groupBy("key").agg(F.min("first").alias("leader"), F.max("first").alias("last")).where("leader < last")
     members = write_out(keys.join(leaders, "key").select("leader", "first").distinct(), "members")
     texts = docs.select(F.col(id_col).cast("long").alias("first"), F.col(text_col).alias("text"))

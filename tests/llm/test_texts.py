@@ -68,6 +68,13 @@ def test_near_duplicates_match_all_pairs(docs, rows, block, monkeypatch):
     assert len(set(group.values())) < len(ids) - 30
 
 
+def test_pairs_at_a_lower_threshold_are_found(spark):
+    # Pairs of texts with 8 of 10 words in common, and no other link.
+    rows = [(2 * i + k, " ".join(f"{i}w{w}" for w in [*range(8), 8 + k])) for i in range(10000) for k in (0, 1)]
+    found = near_dup.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), width=1, percent=80)
+    assert found.where("NOT kept").count() >= 9993
+
+
 def test_shared_lines_stay_in_the_first_document(docs, rows):
     key = lambda line: line.strip(line_dedup.WHITE_SPACE).lower()
     place = lambda doc: math.inf if doc is None else doc
