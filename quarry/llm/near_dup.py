@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.storage import write_out
-from quarry.llm.wordhash import mix, shingle_hashes, text_chunks, word_hashes
+from quarry.llm.wordhash import column_chunks, mix, shingle_hashes, text_chunks, word_hashes
 from quarry.sources.tables import read_table
 
 #: Fewest collections, and values in each.
 COLLECTIONS, VALUES = 12, 3
 #: Highest probability that two documents at the threshold are not compared.
 MISSED = 0.00025
+#: Table keys that one task makes, about.
+TASK_KEYS = 1 << 20
 #: Documents compared in one task at a time; larger groups are dealt out in such blocks.
 BLOCK = 512
 
@@ -48,9 +50,8 @@ def shingle_sets(texts: list[str | None], width: int) -> tuple[np.ndarray, np.nd
 def _sketch(width: int, collections: int):
     factors = np.random.default_rng(7).integers(1, 1 << 63, collections * VALUES, dtype=np.uint64) | np.uint64(1)
 
-    @F.arrow_udf("struct<n_shingles: bigint, set1: bigint, set2: bigint, collections: array<bigint>>")
-    def sketch(column: pa.Array) -> pa.Array:
-        shingles, sizes = shingle_sets(column.to_pylist(), width)
+    def sketch_part(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        shingles, sizes = shingle_sets(texts, width)
         full = sizes > 0
         first = (np.cumsum(sizes) - sizes)[full]
         found = np.zeros((len(sizes), collections), np.uint64)
@@ -63,6 +64,13 @@ def _sketch(width: int, collections: int):
                 mixed ^= mixed >> np.uint64(32)
                 least = np.minimum.reduceat(mixed * factor, first)
                 found[full, k // VALUES] = mix(found[full, k // VALUES] * np.uint64(31) + least)
+        return sizes, sums, found
+
+    @F.arrow_udf("struct<n_shingles: bigint, set1: bigint, set2: bigint, collections: array<bigint>>")
+    def sketch(column: pa.Array) -> pa.Array:
+        # Only the shingles of one part are in memory at a time.
+        parts = [sketch_part(texts) for texts in column_chunks(column)]
+        sizes, sums, found = (np.concatenate(x, axis) for x, axis in zip(zip(*(parts or [sketch_part([])])), (0, 1, 0)))
         offsets = np.arange(len(sizes) + 1, dtype=np.int32) * collections
         return pa.StructArray.from_arrays(
             [pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sums),
@@ -168,9 +176,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     known = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     classes = write_out(known.groupBy("set1", "set2").agg(
         F.min("doc_id").alias("first"), F.first("collections").alias("collections")), "classes")
-    keys = classes.select("first", F.explode(F.array(*[
-        F.xxhash64(F.lit(t), F.col("collections")[i], F.col("collections")[j])
-        for t, (i, j) in enumerate(itertools.combinations(range(collections), 2))])).alias("key"))
+    pairs = list(itertools.combinations(range(collections), 2))
+    dealt = classes.repartition(1 + classes.count() * len(pairs) // TASK_KEYS, "first")
+    keys = dealt.select("first", F.explode(F.array(*[
+        F.xxhash64(F.lit(t), F.col("collections")[i], F.col("collections")[j]) for t, (i, j) in enumerate(pairs)])).alias("key"))
     leaders = keys.groupBy("key").agg(F.min("first").alias("leader"), F.max("first").alias("last")).where("leader < last")
     members = write_out(keys.join(leaders, "key").select("leader", "first").distinct(), "members")
     texts = docs.select(F.col(id_col).cast("long").alias("first"), F.col(text_col).alias("text"))
