@@ -125,10 +125,11 @@ def audit_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     checked = write_out(docs.select("doc_id", "source", F.unhex(F.sha2(text, 256)).alias("digest"),
                                     *[c.alias(k) for k, c in text_failures(text).items()]), "filters")
-    first = checked.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    # Found by id and text, the first of many copies is a row of its own; by text alone, all copies would meet in one task.
+    first = checked.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("is_first", F.lit(True))
     labelled = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("is_toxic"))
-    rows = checked.join(first, "digest").join(labelled, "doc_id", "left")
-    failures = {**{k: F.col(k) for k in "ABCD"}, "E": F.col("doc_id") > F.col("first_id")}
+    rows = checked.join(first, ["digest", "doc_id"], "left").join(labelled, "doc_id", "left")
+    failures = {**{k: F.col(k) for k in "ABCD"}, "E": F.col("doc_id").isNotNull() & F.col("is_first").isNull()}
     return audit_orders(rows, F.col("source"), failures, F.col("good"), F.col("is_toxic"))
 
 
