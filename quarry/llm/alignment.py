@@ -29,7 +29,9 @@ from quarry.llm.wordhash import column_chunks, segment_positions
 from quarry.sources.tables import read_table
 
 #: Bytes of text whose pairs of ids are gathered before they are counted over the corpus.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+#: Bytes of text aligned in one go.
+CHUNK_BYTES = 512 << 10
 ALIGNED = ("struct<a_ids: array<int>, b_ids: array<int>, links: array<struct<a: int, b: int, n_bytes: int>>, "
            "shared: array<struct<b: int, n_b: int>>>")
 LINKED = ("block long, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
@@ -235,7 +237,7 @@ def align_tokens(docs: DataFrame, text_col: str = "text", tokenizer_dir: str | N
     @F.arrow_udf(ALIGNED)
     def align(column: pa.Array) -> pa.Array:
         parts = []
-        for texts in [*column_chunks(column)] or [[]]:
+        for texts in [*column_chunks(column, CHUNK_BYTES)] or [[]]:
             found = _aligner(tokenizer, model).align(texts)
             first_a, first_b = np.cumsum(found.n_a) - found.n_a, np.cumsum(found.n_b) - found.n_b
             shared, width = found.shared_groups()
@@ -283,7 +285,7 @@ def linked_pairs(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
         ids, parts, size = [], [], 0
         for batch in batches:
             row = 0
-            for texts in column_chunks(batch["text"]):
+            for texts in column_chunks(batch["text"], CHUNK_BYTES):
                 found = aligner.align(texts)
                 digests = [hashlib.sha256(s.encode()).hexdigest() if s else "" for s in aligner.spelled_groups(found)]
                 codes = found.a[found.link_a].astype(np.int64) * len(aligner.b) + found.b[found.link_b]

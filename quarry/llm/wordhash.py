@@ -78,12 +78,13 @@ def text_chunks(texts: Sequence[str | None], chunk_bytes: int = CHUNK_BYTES,
         yield slice(first, len(texts))
 
 
-def column_chunks(column: pa.Array) -> Iterator[list[str]]:
-    """The texts of an Arrow column, missing ones as empty, in lists of about ``CHUNK_BYTES`` bytes."""
+def column_chunks(column: pa.Array, chunk_bytes: int | None = None) -> Iterator[list[str]]:
+    """The texts of an Arrow column, missing ones as empty, in lists of about ``chunk_bytes`` (``CHUNK_BYTES``) bytes."""
+    chunk_bytes = chunk_bytes or CHUNK_BYTES
     ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
     first = 0
     while first < len(column):
-        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + CHUNK_BYTES, "right")))
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + chunk_bytes, "right")))
         yield [t or "" for t in column.slice(first, last - first).to_pylist()]
         first = last
 

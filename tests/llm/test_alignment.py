@@ -102,7 +102,7 @@ def test_links_and_groups_of_every_text(docs, rows, encoded):
 @pytest.mark.parametrize("block", [alignment.BLOCK_BYTES, 300])
 def test_report_counts_links_over_all_documents(docs, rows, encoded, block, monkeypatch):
     monkeypatch.setattr(alignment, "BLOCK_BYTES", block)
-    monkeypatch.setattr("quarry.llm.wordhash.CHUNK_BYTES", 4 * block)
+    monkeypatch.setattr(alignment, "CHUNK_BYTES", 4 * block)
     links = [[(left[i][0], right[j][0]) for i, j, _ in overlaps(left, right)] for left, right in encoded]
     count = Counter(pair for found in links for pair in set(found))
     most = defaultdict(int)
