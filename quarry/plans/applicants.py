@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import numeric_columns
+from quarry.operators import factorisation
 from quarry.operators import metrics as M
 from quarry.operators import neighbours as NB
 from quarry.operators import prep
@@ -308,6 +309,24 @@ def factor_analysis_job(spark, data_dir, n_factors: int = 3):
     return spark.createDataFrame(rows, "factor int, column_name string, loading double, noise_variance double")
 
 
+def nmf_factorisation_job(spark, data_dir, n_comp: int = 4, seed: int = 0):
+    """Applicants as non-negative mixtures of a few profiles over columns scaled to 0-1.
+
+    ``part`` is ``row`` for an applicant's weight of a component and
+    ``profile`` for a column's value in it.  Missing values take their
+    column's mean.
+    """
+    filled = prep.simple_impute(_clean(spark, data_dir), "SK_ID_CURR", PCA_COLUMNS)
+    params = prep.fit_scaler(filled, PCA_COLUMNS, "minmax")
+    scaled = filled.select("SK_ID_CURR", *[((F.col(c) - params[c][0]) / params[c][1]).alias(c) for c in PCA_COLUMNS]).persist()
+    profiles, _ = factorisation.factorise(scaled, PCA_COLUMNS, n_comp, seed=seed)
+    table = spark.createDataFrame([("profile", None, c, j + 1, float(profiles[j, i])) for j in range(n_comp) for i, c in enumerate(PCA_COLUMNS)],
+                                  "part string, SK_ID_CURR long, column_name string, component int, value double")
+    weights = factorisation.row_weights(scaled, "SK_ID_CURR", PCA_COLUMNS, profiles)
+    return table.unionByName(weights.select(F.lit("row").alias("part"), "SK_ID_CURR", F.lit(None).cast("string").alias("column_name"),
+                                            "component", "value"))
+
+
 def kernel_pca_landmarks_job(spark, data_dir, gamma: float = 10.0, n_comp: int = 5,
                              n_landmarks: int = 200, seed: int = 0):
     """RBF kernel principal components by the Nystroem method.
