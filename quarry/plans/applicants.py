@@ -4,6 +4,8 @@ components."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +18,7 @@ from quarry.operators import neighbours as NB
 from quarry.operators import prep
 from quarry.operators import reduction as R
 from quarry.operators import stats
+from quarry.operators.neighbour_index import nearest_neighbours
 from quarry.operators.cleaning import faceted_filter
 from quarry.plans.credit import application_clean
 from quarry.sources import read_table
@@ -135,7 +138,7 @@ def _standardise_on(train: DataFrame, other: DataFrame, cols: list[str]):
 def knn_prediction(rows: DataFrame, test_mask, k: int = 10) -> DataFrame:
     train, test = rows.filter(~test_mask), rows.filter(test_mask)
     train, test = _standardise_on(train, test, KNN_FEATURES)
-    nb = NB.knn_search(test, train, "SK_ID_CURR", KNN_FEATURES, k)
+    nb = nearest_neighbours(test, train, "SK_ID_CURR", KNN_FEATURES, k)
     pred = NB.weighted_vote_mean(nb, train, "SK_ID_CURR", "AMT_ANNUITY")
     return pred.select(F.col("q").alias("SK_ID_CURR"), "predicted")
 
@@ -152,12 +155,12 @@ def best_knn_k_job(spark, data_dir, k_min: int = 2, k_max: int = 30, repeats: in
     same pass.
     """
     rows = _knn_rows(spark, data_dir).persist()
-    errors: dict[int, list[float]] = {k: [] for k in range(k_min, k_max)}
     by_rank = Window.partitionBy("q").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-    for r in range(repeats):
+
+    def split_errors(r: int) -> list:
         mask = F.pmod(F.col("SK_ID_CURR"), F.lit(repeats)) == r
         train, test = _standardise_on(rows.filter(~mask), rows.filter(mask), KNN_FEATURES)
-        nb = NB.knn_search(test, train, "SK_ID_CURR", KNN_FEATURES, k_max - 1)
+        nb = nearest_neighbours(test, train, "SK_ID_CURR", KNN_FEATURES, k_max - 1)
         j = nb.join(train.select(F.col("SK_ID_CURR").alias("r"), F.col("AMT_ANNUITY").alias("t")), "r")
         zero = F.col("dist") == 0
         j = j.select("q", "rank",
@@ -169,10 +172,13 @@ def best_knn_k_job(spark, data_dir, k_min: int = 2, k_max: int = 30, repeats: in
             "q", F.col("rank").alias("k"),
             F.when(F.col("zn") > 0, F.col("zt") / F.col("zn")).otherwise(F.col("wt") / F.col("w")).alias("p"))
         truth = test.select(F.col("SK_ID_CURR").alias("q"), F.col("AMT_ANNUITY").alias("y"))
-        res = pred.join(truth, "q").groupBy("k").agg(
+        return pred.join(truth, "q").groupBy("k").agg(
             F.sum(F.pow(F.col("y") - F.col("p"), 2)).alias("sse"),
             (F.var_pop("y") * F.count(F.lit(1))).alias("sst")).collect()
-        for row in res:
+
+    errors: dict[int, list[float]] = {k: [] for k in range(k_min, k_max)}
+    with ThreadPoolExecutor(repeats) as pool:  # a search is several short jobs, so the splits share the cluster
+        for row in (row for found in pool.map(split_errors, range(repeats)) for row in found):
             if row["k"] in errors and row["sst"]:
                 errors[row["k"]].append(100 * row["sse"] / row["sst"])
     rows.unpersist()

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.cleaning import drop_all_null_columns
+from quarry.operators.cleaning import drop_all_null_columns, keep_most_complete
+from quarry.operators.neighbour_index import nearest_neighbours
+from quarry.operators.prep import fit_scaler
 from quarry.session import cut_lineage, new_result_dir
 from quarry.sources import write_parquet
 
@@ -63,6 +65,51 @@ def food_products_cleaning_job(spark, data_dir, out_dir: str | None = None):
     return cleaned
 
 
+GRADE_FEATURES = ["fat_100g", "saturated_fat_100g", "sugars_100g", "salt_100g", "proteins_100g", "fiber_100g"]
+
+
+def predict_grades(queries: DataFrame, graded: DataFrame, k: int = 10) -> DataFrame:
+    """``code``, ``predicted`` grade and ``vote_share`` of each query, by a vote of the k most similar graded products.
+
+    A vote weighs 1/distance over the standardised nutrients; if any voter is
+    at distance 0, only those vote, with equal weight.  Equal totals go to the
+    first grade of the alphabet.  Without graded products both are null.
+    """
+    scale = fit_scaler(graded, GRADE_FEATURES)
+    constant = graded.agg(*[(F.min(c) == F.max(c)).alias(c) for c in GRADE_FEATURES]).first()
+    known = [c for c in GRADE_FEATURES if constant[c] is False]
+    scaled = lambda df: df.select("code", *[((F.col(c) - scale[c][0]) / scale[c][1]).alias(c) for c in known])
+    voters = nearest_neighbours(scaled(queries), scaled(graded), "code", known, k).join(
+        graded.select(F.col("code").alias("r"), F.col("nutrition_grade_fr").alias("grade")), "r")
+    votes = voters.groupBy("q").agg(F.sort_array(F.collect_list(F.struct("rank", "dist", "grade"))).alias("votes"))
+    weight = F.when(F.col("votes")[0].dist == 0, F.transform("votes", lambda v: F.when(v.dist == 0, 1.0).otherwise(0.0))).otherwise(
+        F.transform("votes", lambda v: F.try_divide(F.lit(1.0), v.dist)))
+    total = lambda weights: F.aggregate(weights, F.lit(0.0), lambda a, b: a + b)
+    weighed = votes.select("q", F.zip_with("votes", weight, lambda v, w: F.struct(v.grade.alias("grade"), w.alias("w"))).alias("votes"))
+    of_grade = lambda g: total(F.transform(F.filter("votes", lambda v: v.grade == g), lambda v: v.w))
+    best = weighed.select(F.col("q").alias("code"), total(F.col("votes.w")).alias("all"), F.array_min(F.transform(
+        F.array_distinct("votes.grade"), lambda g: F.struct((-of_grade(g)).alias("w"), g.alias("grade")))).alias("best"))
+    return queries.select("code").join(best.select("code", F.col("best.grade").alias("predicted"), (-F.col("best.w") / F.col("all")).alias("vote_share")),
+                                       "code", "left")
+
+
+def missing_grade_prediction_job(spark, data_dir, out_dir: str | None = None):
+    """Grades for ungraded products; the error on a held-out fifth of the graded ones is written to ``out_dir``.
+
+    One row per code is used, its most complete, if all six nutrients lie in 0-100.
+    """
+    valid = F.lit(True)
+    for c in GRADE_FEATURES:
+        valid = valid & F.col(c).between(0, 100)
+    rows = cut_lineage(keep_most_complete(read_products(spark, data_dir), "code").filter(valid).select("code", "nutrition_grade_fr", *GRADE_FEATURES))
+    graded = rows.filter(F.col("nutrition_grade_fr").isNotNull())
+    held_out = F.pmod(F.xxhash64("code"), F.lit(5)) == 0
+    tried = predict_grades(graded.filter(held_out), graded.filter(~held_out)).join(graded.select("code", "nutrition_grade_fr"), "code")
+    error = tried.agg((100 * (1 - F.avg((F.col("predicted") == F.col("nutrition_grade_fr")).cast("double")))).alias("error"))
+    write_parquet(error, f"{out_dir or new_result_dir(spark, 'missing_grades')}/error")
+    return predict_grades(rows.filter(F.col("nutrition_grade_fr").isNull()), graded)
+
+
 REGRESSION_FEATURES = ["fat_100g", "carbohydrates_100g", "proteins_100g", "sugars_100g"]
 
 

@@ -109,10 +109,42 @@ def test_knn_search_matches_brute_force(spark):
         assert got == want
 
 
-def test_knn_prediction_runs(spark, sf01):
-    df = A.knn_prediction_job(spark, sf01)
-    assert df.filter(F.pmod("SK_ID_CURR", F.lit(5)) != 0).count() == 0
-    assert df.count() > 0
+def nearest_means(train, test, ks):
+    """Inverse-distance means of AMT_ANNUITY over the k nearest training rows, for each k, by comparing all pairs."""
+    mean, std = train[A.KNN_FEATURES].mean(), train[A.KNN_FEATURES].std(ddof=0)
+    x, y = (((t[A.KNN_FEATURES] - mean) / std).to_numpy() for t in (train, test))
+    target, out = train.AMT_ANNUITY.to_numpy(), []
+    for row in y:
+        dist = np.sqrt(((x - row) ** 2).sum(axis=1))
+        near = np.lexsort((train.SK_ID_CURR, dist))
+        means = []
+        for k in ks:
+            d, t = dist[near[:k]], target[near[:k]]
+            means.append(t[d == 0].mean() if d[0] == 0 else (t / d).sum() / (1 / d).sum())
+        out.append(means)
+    return np.array(out)
+
+
+def test_knn_prediction_matches_all_pairs(spark, sf01):
+    rows = A._knn_rows(spark, sf01).toPandas().astype(float)
+    test = rows[rows.SK_ID_CURR % 5 == 0]
+    want = nearest_means(rows[rows.SK_ID_CURR % 5 != 0], test, [10])[:, 0]
+    found = A.knn_prediction_job(spark, sf01).toPandas().set_index("SK_ID_CURR").predicted
+    assert found.index.is_unique and len(found) == len(test)
+    assert np.allclose(found.loc[test.SK_ID_CURR], want)
+
+
+def test_best_k_has_the_smallest_error(spark, sf01):
+    rows = A._knn_rows(spark, sf01).toPandas().astype(float)
+    errors = []
+    for r in range(2):
+        test = rows[rows.SK_ID_CURR % 2 == r]
+        missed = nearest_means(rows[rows.SK_ID_CURR % 2 != r], test, range(2, 6)) - test.AMT_ANNUITY.to_numpy()[:, None]
+        errors.append(100 * (missed ** 2).sum(axis=0) / ((test.AMT_ANNUITY - test.AMT_ANNUITY.mean()) ** 2).sum())
+    found = A.best_knn_k_job(spark, sf01, 2, 6, 2).toPandas().set_index("k")
+    assert np.allclose(found.loc[range(2, 6)].min_error, np.min(errors, axis=0))
+    assert np.allclose(found.loc[range(2, 6)].mean_error, np.mean(errors, axis=0))
+    assert found.index[found.best].tolist() == [2 + int(np.argmin(np.min(errors, axis=0)))]
 
 
 def test_masked_knn_imputation(spark):
