@@ -36,7 +36,13 @@ ARTICLE_NAMES = ["content", "post-body", "entry-content", "article-text", "story
 OTHER_NAMES = ["ad", "advert", "banner", "sidebar", "menu", "navbar", "breadcrumb", "header", "footer", "comments", "comment reader", "cookie-notice",
                "notice", "newsletter signup", "social share", "related-links", "promo", "widget", "login form", "copyright", "sponsored", "popup"]
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S)
+# What pages call the parts of an article that are not its text.
+NOT_ARTICLE = {"." + w for w in ("ad", "ads", "advert", "advertisement", "banner", "comment", "comments", "cookie", "newsletter", "notice", "popup",
+                                 "promo", "related", "share", "sidebar", "sponsored")}
+
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
+_TAG_WITHOUT_QUOTES = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
+_TAG_START = re.compile("</?[a-zA-Z]")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -61,13 +67,36 @@ def page_blocks(page: str) -> list[Block]:
             blocks.append((joined, tuple(x for _, names in path for x in names), linked))
         text, linked = [], 0
 
-    while (token := _TOKEN.match(page, position)) is not None:
-        position = token.end()
-        if token[2] is None:
-            if not token[0].startswith(("<!", "<?")):
-                text.append(token[0])
-                linked += len(token[0]) * in_link
+    def add(part: str) -> None:
+        nonlocal linked
+        text.append(part)
+        linked += len(part) * in_link
+
+    last, tag = page.rfind(">"), _TAG
+    while position < len(page):
+        start = page.find("<", position)
+        if start != position:
+            start = start if start >= 0 else len(page)
+            add(page[position:start])
+            position = start
+            continue
+        if page.startswith("<!--", position):
+            end = page.find("-->", position + 4)
+            position = end + 3 if end >= 0 else len(page)
             continue
+        if position < last and page.startswith(("<!", "<?"), position):
+            position = page.find(">", position) + 1
+            continue
+        token = tag.match(page, position) if position < last else None
+        if token is None and position < last and _TAG_START.match(page, position):
+            # A quotation mark without its partner: it was sought to the page's end, and is not sought again.
+            tag = _TAG_WITHOUT_QUOTES
+            token = tag.match(page, position)
+        if token is None:
+            add("<")
+            position += 1
+            continue
+        position = token.end()
         name, closing = token[2].lower(), bool(token[1])
         if name in SILENT:
             if not closing and not token[3].endswith("/"):
@@ -98,7 +127,7 @@ def block_features(block: Block, place: float) -> list[str]:
     """Names of the features that a block has."""
     text, path, linked = block
     words = text.count(" ") + 1
-    return ["bias", *set(path), f"own {path[-1] if path else ''}", f"words {min(words, 256).bit_length()}", f"links {min(4, 4 * linked // len(text))}",
+    return ["bias", *set(path), f"aside {not NOT_ARTICLE.isdisjoint(path)}", f"own {path[-1] if path else ''}", f"words {min(words, 256).bit_length()}", f"links {min(4, 4 * linked // len(text))}",
             f"end {text[-1] if text[-1] in '.!?:' else ''}", f"commas {min(3, text.count(','))}", f"mark {any(c in text for c in '©|»→')}",
             f"place {int(4 * place)}"]
 
@@ -167,38 +196,57 @@ def fit_labeller(pages: list[tuple[list[Block], list[int]]], rounds: int = 150,
 
 
 def own_labels(blocks: list[Block]) -> list[int]:
-    """Labels by the page's own markup: inside an article element, and not inside a menu, form or the like."""
-    return [int(bool(ARTICLE & set(path)) and not ASIDE & set(path)) for _, path, _ in blocks]
+    """Labels by the page's own markup: inside an article element, and not inside a menu, a form, comments, an advert or the like."""
+    def label(path: tuple[str, ...]) -> int:
+        start = next((i for i, name in enumerate(path) if name in ARTICLE), None)
+        if start is None or ASIDE & set(path):
+            return 0
+        below = next((i for i in range(start + 1, len(path)) if path[i][0] != "."), len(path))
+        return int(not NOT_ARTICLE & set(path[below:]))
+
+    return [label(path) for _, path, _ in blocks]
 
 
 def training_pages(pages: list[str], seed: int = 11) -> Iterator[tuple[list[Block], list[int]]]:
-    """Each page with an article, as it is and laid out anew without its telling tags.
+    """Each page with an article in three forms, so that the model also learns names and texts.
 
-    The second form puts article and other blocks into plain elements that
-    only their names tell apart, and sets some other blocks between those of
-    the article, so that the model also learns names and texts.
+    The first is the page as it is.  The second has adverts, comments and the
+    like between the blocks of its article.  In the third, only their names
+    tell the elements around article and other blocks apart.
     """
     choice = random.Random(seed)
+
+    def aside(blocks: list[Block], around: tuple[str, ...]) -> list[tuple[Block, int]]:
+        """Texts of the page in an element that is named after what isn't article text."""
+        names = tuple("." + w for w in _WORD.findall(choice.choice(OTHER_NAMES)))
+        path = (*around, choice.choice(("div", "section", "ul", "p", "aside", "form")), *names, choice.choice(("p", "li", "div")))
+        texts = [choice.choice(blocks)[0] for _ in range(choice.choice((1, 1, 2, 4)))]
+        return [((t, path, choice.choice((0, 0, len(t)))), 0) for t in texts]
+
     for page in pages:
         blocks = page_blocks(page)
         labels = own_labels(blocks)
         if not any(labels):
             continue
-        yield blocks, labels
         frame = ("html", "body", "div") if choice.random() < 0.5 else ("html", "body")
         container = ("div", *("." + w for w in _WORD.findall(choice.choice(ARTICLE_NAMES))))
+        mixed: list[tuple[Block, int]] = []
         fresh: list[tuple[Block, int]] = []
-        for (text, path, linked), label in zip(blocks, labels):
+        for block, label in zip(blocks, labels):
+            text, path, linked = block
+            mixed.append((block, label))
             if label:
                 inner = choice.choice(((path[-1],), (path[-1],), (path[-1],), ("ul", "li"), ("blockquote",), ("h2",)))
                 fresh.append(((text, (*frame, *container, *inner), linked), 1))
-            if not label or choice.random() < 0.2:
-                other = text if not label else choice.choice(blocks)[0]
-                names = tuple("." + w for w in _WORD.findall(choice.choice(OTHER_NAMES)))
-                around = container if label else ()
-                tag = choice.choice(("div", "section", "ul", "p", "aside", "form"))
-                fresh.append(((other, (*frame, *around, tag, *names, choice.choice(("p", "li", "div"))), choice.choice((0, 0, len(other)))), 0))
-        yield [b for b, _ in fresh], [label for _, label in fresh]
+                if choice.random() < 0.3:
+                    mixed += aside(blocks, path[:-1])
+                if choice.random() < 0.2:
+                    fresh += aside(blocks, (*frame, *container))
+            else:
+                fresh += [((text, *rest), 0) for (_, *rest), _ in aside(blocks, frame)[:1]]
+        yield blocks, labels
+        for form in (mixed, fresh):
+            yield [b for b, _ in form], [label for _, label in form]
 
 
 #: A small page for tables that hold none with an article element.

@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -199,6 +200,34 @@ def test_main_text(spark):
     assert found[1] == "A & B\nFirst text, with bold words.\nSecond text." and found[2] == found[3] == ""
 
 
+@pytest.mark.parametrize("tag", ["article", "div class='post-body'"])
+def test_main_text_leaves_out_what_stands_inside_the_article(tag):
+    """A page made up for the test, with an advert, a notice and comments in the element of its article."""
+    story = ["A title", "The first text tells, with some words, what happened here.", "The second one adds more, and ends.", "A last word on it."]
+    page = (f"<html><body><{tag}><h1>{story[0]}</h1><p>{story[1]}</p><div class='ad'><p>Buy these shoes now, they are cheap.</p></div><p>{story[2]}</p>"
+            f"<div class=notice>We use cookies, as all do.</div><p>{story[3]}</p><section class='comments'><p>I think that this is wrong, and badly written.</p>"
+            f"<p>Great read, thanks!</p></section></{tag.split()[0]}></body></html>")
+    plain = main_text.PLAIN_PAGE
+    samples = [plain.replace("first", w).replace("A heading", w * 9) for w in "abcdefghijklmnopqrstuvwxyz" * 4]
+    model = main_text.fit_labeller(list(main_text.training_pages(samples)))
+    blocks = main_text.page_blocks(page)
+    assert [b[0] for b, label in zip(blocks, model.labels(blocks)) if label] == story
+    if tag == "article":
+        assert main_text.own_labels(blocks) == [int(b[0] in story) for b in blocks]
+
+
+@pytest.mark.parametrize("page, blocks", [("a<b " * 250_000, 1), ("<!a " * 250_000, 1), ("<b<b" * 250_000, 1), ("<p '>x</p>" + "<p \"" * 250_000 + "<p>y", 2)])
+def test_broken_pages_take_no_longer_than_others(page, blocks):
+    started = time.process_time()
+    assert len(main_text.page_blocks(page)) == blocks
+    assert time.process_time() - started < 5
+
+
+def test_no_pages(spark):
+    pages = spark.createDataFrame([], "page_id long, html string")
+    assert pages.select(main_text.main_text(pages["html"], main_text.fit_page_model(pages))).count() == 0
+
+
 @pytest.mark.parametrize("job", [near_dup.near_duplicate_groups, line_dedup.drop_shared_lines, pieces.encode_pieces,
                                  text_scoring.score_documents, mixing.mix_sources])
 def test_empty_table(spark, job):
