@@ -25,10 +25,13 @@ def recognised_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Documents with a text in some language; a missing ``lang`` is filled in with the predicted one.
 
     Texts without any letter go.  Texts without a ``lang`` also go if they
-    score lower than every labelled text that was held out from training.
+    score lower than every labelled text that was held out from training.  If
+    there are no labels to train on, all texts with a letter stay as they are.
     """
     held_out = fold(F.col("doc_id"), 5) == 0
     model = fit_language_model(docs.where(~held_out))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     least = least_score(docs.where(held_out & F.col("lang").isNotNull()), model)
     scored = docs.select(F.struct("*").alias("row"), predicted_language(F.col("text"), model).alias("p"))
     known = scored.where((F.col("p.lang_pred") != UNDETERMINED) & (F.col("row.lang").isNotNull() | (F.col("p.score") >= least)))
@@ -37,8 +40,11 @@ def recognised_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with lines that several of them share left only in the first."""
-    kept = drop_shared_lines(docs)
+    """Documents with the lines that several of them share left only in the first.
+
+    Those that lose their whole text go, as earlier documents hold all of it.
+    """
+    kept = drop_shared_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"[^ \t-\r]"))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return kept.select(*[new.get(c, F.col("row").getField(c)).cast(docs.schema[c].dataType).alias(c) for c in docs.columns])
 

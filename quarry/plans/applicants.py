@@ -21,6 +21,7 @@ from quarry.operators import stats
 from quarry.operators.neighbour_index import nearest_neighbours
 from quarry.operators.cleaning import faceted_filter
 from quarry.plans.credit import application_clean
+from quarry.session import cut_lineage
 from quarry.sources import read_table
 
 IMPUTE_COLUMNS = ["AMT_ANNUITY", "AMT_GOODS_PRICE", "OWN_CAR_AGE", "CNT_FAM_MEMBERS", "EXT_SOURCE_1",
@@ -303,16 +304,26 @@ def factor_analysis_fit(cov: np.ndarray, k: int, iterations: int = 500, tol: flo
     return w, psi
 
 
+def factor_scores(rows: DataFrame, key: str, cols: list[str], mean: np.ndarray, w: np.ndarray, psi: np.ndarray) -> DataFrame:
+    """``key``, ``factor`` (from 1) and ``score``: the expected value of each factor given a row."""
+    weights = np.linalg.solve(np.eye(w.shape[1]) + (w.T / psi) @ w, w.T / psi).T
+    names = [f"f{j}" for j in range(w.shape[1])]
+    wide = rows.select(key, *R.project(rows, cols, weights, names, mean))
+    return wide.select(key, F.posexplode(F.array(*names)).alias("factor", "score")).withColumn("factor", F.col("factor") + 1)
+
+
 def factor_analysis_job(spark, data_dir, n_factors: int = 3):
-    """(factor, column_name, loading, noise_variance) on the scaled, imputed columns."""
-    prepared = prepared_for_pca(spark, data_dir, "std").persist()
-    _, vals, vecs, _ = R.moment_pca(prepared, PCA_COLUMNS)
-    cov = (vecs * vals) @ vecs.T
-    w, psi = factor_analysis_fit(cov, n_factors)
-    prepared.unpersist()
-    rows = [(j + 1, c, float(w[i, j]), float(psi[i])) for j in range(n_factors)
-            for i, c in enumerate(PCA_COLUMNS)]
-    return spark.createDataFrame(rows, "factor int, column_name string, loading double, noise_variance double")
+    """Factors of the scaled, imputed columns.
+
+    Rows with a ``column_name`` have its loading and noise variance; rows with
+    an applicant have the factor's score for it.
+    """
+    prepared = cut_lineage(prepared_for_pca(spark, data_dir, "std"))
+    mean, vals, vecs, _ = R.moment_pca(prepared, PCA_COLUMNS)
+    w, psi = factor_analysis_fit((vecs * vals) @ vecs.T, n_factors)
+    loadings = spark.createDataFrame([(j + 1, c, float(w[i, j]), float(psi[i])) for j in range(n_factors) for i, c in enumerate(PCA_COLUMNS)],
+                                     "factor int, column_name string, loading double, noise_variance double")
+    return loadings.unionByName(factor_scores(prepared, "SK_ID_CURR", PCA_COLUMNS, mean, w, psi), allowMissingColumns=True)
 
 
 def nmf_factorisation_job(spark, data_dir, n_comp: int = 4, seed: int = 0):

@@ -35,6 +35,9 @@ def _days(a, b):
     return (F.unix_micros(a) - F.unix_micros(b)) / 86_400_000_000.0
 
 
+WEEKDAYS = ("Thursday", "Friday", "Saturday", "Sunday", "Monday", "Tuesday", "Wednesday")
+
+
 def order_timing_features(orders: DataFrame) -> DataFrame:
     cur = current_orders(orders)
     purchase = F.col("order_purchase_timestamp")
@@ -45,8 +48,9 @@ def order_timing_features(orders: DataFrame) -> DataFrame:
     valid = ~F.coalesce(invalid, F.lit(False))
     return cur.select(
         "order_id",
-        F.date_format(purchase, "EEEE").alias("purchase_weekday"),
-        F.hour(purchase).cast("int").alias("purchase_hour"),
+        # From seconds since 1970-01-01, a Thursday, so that the session's time zone plays no part.
+        F.element_at(F.array(*map(F.lit, WEEKDAYS)), (F.pmod(F.floor(F.unix_seconds(purchase) / 86_400), F.lit(7)) + 1).cast("int")).alias("purchase_weekday"),
+        F.pmod(F.floor(F.unix_seconds(purchase) / 3_600), F.lit(24)).cast("int").alias("purchase_hour"),
         F.when(valid, _days(approved, purchase) * 24).alias("approval_hours"),
         F.when(valid, _days(delivered, purchase)).alias("delivery_days"),
         F.when(valid & delivered.isNotNull() & estimate.isNotNull(), F.greatest(_days(delivered, estimate), F.lit(0.0))).alias("late_days"),

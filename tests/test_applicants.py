@@ -200,3 +200,15 @@ def test_kernel_pca_components_uncorrelated(spark, sf001):
     cov = np.cov(x, rowvar=False)
     assert np.allclose(cov - np.diag(np.diag(cov)), 0, atol=1e-8)
     assert np.allclose(x.mean(axis=0), 0, atol=1e-9)
+
+
+def test_factor_scores_follow_planted_factors(spark):
+    """Made-up rows with two factors; scores equal the regression of the factors on the rows."""
+    rng = np.random.default_rng(3)
+    w, psi = np.array([[2.0, 0], [1.5, 0], [0, 1.0], [0, 2.0]]), np.array([0.2, 0.3, 0.1, 0.4])
+    z = rng.normal(size=(300, 2))
+    x = 5 + z @ w.T + rng.normal(size=(300, 4)) * np.sqrt(psi)
+    rows = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "id long, a double, b double, c double, d double")
+    found = A.factor_scores(rows, "id", list("abcd"), np.full(4, 5.0), w, psi).toPandas().pivot(index="id", columns="factor", values="score").to_numpy()
+    assert np.allclose(found, (x - 5) @ np.linalg.inv(w @ w.T + np.diag(psi)) @ w)
+    assert np.corrcoef(found[:, 0], z[:, 0])[0, 1] > 0.95

@@ -82,3 +82,12 @@ def test_kprototypes_assigns_every_customer(spark, sf001):
     feats = shop._features(spark, sf001)
     assert out.count() == feats.count()
     assert out.filter(F.col("cluster").isNull()).count() == 0
+
+
+def test_order_hours_do_not_follow_the_session_time_zone(spark, sf001):
+    want = sorted(map(tuple, shop.order_timing_features_job(spark, sf001).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        assert sorted(map(tuple, shop.order_timing_features_job(spark, sf001).collect())) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
