@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -170,6 +171,10 @@ class PieceCodec:
         normal = [self.library.normalize(t) for t in texts]
         return self._table.assemble([self._words.findall(t) if self._words else [t] * bool(t) for t in normal])
 
+    def forget_words(self) -> None:
+        """Free the memory of the words met so far."""
+        self._table.clear()
+
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         ends = np.cumsum(counts)
         return [self.library.decode(ids[e - c:e].tolist()) for e, c in zip(ends, counts)]
@@ -191,9 +196,7 @@ def piece_ids(text: Column, model_path: str | None = None) -> Column:
     with open(model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
         model = file.read()
 
-    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
-    def encode(column: pa.Array) -> pa.Array:
-        codec = _codec(model)
+    def encode_column(codec: PieceCodec, column: pa.Array) -> pa.Array:
         ids, counts, decoded = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], []
         for texts in column_chunks(column):
             found, sizes = codec.encode(texts)
@@ -204,6 +207,16 @@ def piece_ids(text: Column, model_path: str | None = None) -> Column:
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids), pa.int32()))
         return pa.StructArray.from_arrays([lists, pa.array(decoded, pa.string())], ["token_ids", "decoded"])
 
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: string>")
+    def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(model)
+        try:
+            for column in columns:
+                yield encode_column(codec, column)
+        finally:
+            # The worker process lives on, and later stages need the memory.
+            codec.forget_words()
+
     return encode(text)
 
 

@@ -21,9 +21,9 @@ class SegmentTable:
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         """``encode`` turns segments into their ids, one after another, and the number of ids of each."""
         self._encode = encode
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
         self._index: dict[str, int] = {}
         self._ids = np.zeros(0, np.int32)
         self._starts = np.zeros(0, np.int64)
@@ -43,7 +43,7 @@ class SegmentTable:
         """Ids of all texts, one after another, and the number of ids of each text."""
         flat = [s for text in texts for s in text]
         if len(self._index) > TABLE_LIMIT:
-            self._clear()
+            self.clear()
         self._learn(flat)
         at = np.fromiter(map(self._index.__getitem__, flat), np.int64, len(flat))
         counts = self._counts[at]
