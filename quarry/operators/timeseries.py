@@ -198,48 +198,51 @@ def forecast_error_metrics(grid: DataFrame, value: str = "v1", horizon: int = 24
 
 # --------------------------------------------------------------------------- splits
 
-def temporal_cv_splits(grid: DataFrame, method: str = "blocked", k: int = 5, gap: int = 2,
-                       test_size: float = 0.3, key: str = "series_key", ts: str = "ts") -> DataFrame:
-    """(key, ts, fold, role) for holdout, blocked, hv_blocked and sliding splits.
+#: Splits that keep the order of time.
+TEMPORAL_METHODS = ("holdout", "blocked", "hv_blocked", "sliding")
 
-    Fold bounds are integer arithmetic on the row position and the series
-    length; folds are generated by exploding a fold index per row.
+
+def fold_role(method: str, p: Column, n: Column, fold: Column, k: int = 5, gap: int | None = None,
+              test_size: float = 0.3) -> Column:
+    """'test', 'train' or null: what position ``p`` of a series of ``n`` rows is in a fold.
+
+    The gap defaults to 2 rows around the test block for hv_blocked and to none for sliding.
     """
-    order = Window.partitionBy(key).orderBy(ts)
-    rows = grid.select(key, ts, (F.row_number().over(order) - 1).alias("p"),
-                       F.count(F.lit(1)).over(Window.partitionBy(key)).alias("n"))
-    p, n = F.col("p"), F.col("n")
     if method == "holdout":
-        n_test = F.ceil(n * F.lit(test_size))
-        role = F.when(p >= n - n_test, "test").otherwise("train")
-        return rows.select(key, ts, F.lit(0).alias("fold"), role.alias("role"))
-    rows = rows.withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(k - 1))))
-    f = F.col("fold")
+        return F.when(p >= n - F.ceil(n * F.lit(test_size)), "test").otherwise("train")
     if method in ("blocked", "hv_blocked"):
-        base = (n / k).cast("long")
         extra = F.pmod(n, F.lit(k))
-        start = f * base + F.least(f, extra)
-        size = base + F.when(f < extra, 1).otherwise(0)
-        end = start + size
-        is_test = (p >= start) & (p < end)
+        base = (n / k).cast("long")
+        start = fold * base + F.least(fold, extra)
+        end = start + base + F.when(fold < extra, 1).otherwise(0)
+        train = F.lit(True)
         if method == "hv_blocked":
-            in_gap = ((p >= start - gap) & (p < start)) | ((p >= end - 1) & (p < end - 1 + gap))
-            train = ~is_test & ~in_gap
-        else:
-            train = ~is_test
+            gap = 2 if gap is None else gap
+            train = ~(((p >= start - gap) & (p < start)) | ((p >= end - 1) & (p < end - 1 + gap)))
     elif method == "sliding":
-        b = (n / (k + 1)).cast("long")
-        start = n - (F.lit(k) - f) * b
-        end = n - (F.lit(k) - f - 1) * b
-        is_test = (p >= start) & (p < end)
-        t_end = start - gap
-        t_start = F.greatest(t_end - (n / k).cast("long"), F.lit(0))
-        train = (p >= t_start) & (p < t_end)
+        size = (n / (k + 1)).cast("long")
+        start = n - (F.lit(k) - fold) * size
+        end = start + size
+        last = start - (gap or 0)
+        train = (p >= F.greatest(last - (n / k).cast("long"), F.lit(0))) & (p < last)
     else:
         raise ValueError(f"unknown split method {method!r}")
-    role = F.when(is_test, "test").when(train, "train")
-    return rows.select(key, ts, f.cast("int").alias("fold"), role.alias("role")).filter(
-        F.col("role").isNotNull())
+    return F.when((p >= start) & (p < end), "test").when(train, "train")
+
+
+def temporal_cv_splits(grid: DataFrame, method: str = "blocked", k: int = 5, gap: int | None = None,
+                       test_size: float = 0.3, key: str = "series_key", ts: str = "ts") -> DataFrame:
+    """(key, ts, fold, role) for holdout, blocked, hv_blocked and sliding splits.
+
+    Fold bounds are integer arithmetic on the row position and the series
+    length; folds are generated by exploding a fold index per row.
+    """
+    order = Window.partitionBy(key).orderBy(ts)
+    folds = F.sequence(F.lit(0), F.lit(0 if method == "holdout" else k - 1))
+    rows = grid.select(key, ts, (F.row_number().over(order) - 1).alias("p"),
+                       F.count(F.lit(1)).over(Window.partitionBy(key)).alias("n")).withColumn("fold", F.explode(folds))
+    role = fold_role(method, F.col("p"), F.col("n"), F.col("fold"), k, gap, test_size)
+    return rows.select(key, ts, "fold", role.alias("role")).filter(F.col("role").isNotNull())
 
 
 def _unit_hash(*cols: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from quarry.operators import series_kernels as K
 from quarry.operators import timeseries as TS
+from quarry.operators.lagged_forecasts import Measure, lagged_forecast_validation
 from quarry.session import cut_lineage, new_result_dir
 from quarry.sources import read_table, write_parquet
 
@@ -209,3 +210,10 @@ def series_forecast_evaluation_job(spark, data_dir):
     return K.per_series(grid(spark, data_dir), K.forecast_evaluation_kernel(),
                         "series_key string, model string, diff_order int, n bigint, mae double, "
                         "rmse double, smape double", ["v1"])
+
+
+def lagged_forecast_validation_job(spark, data_dir, n_lags: int = 24, measures: dict[str, Measure] | None = None):
+    """Linear forecasts of the next hour from the last ``n_lags``, scored on every fold of
+    every time-ordered split by root mean squared error and the caller's own ``measures``."""
+    lagged = TS.time_delay_embedding(grid(spark, data_dir), "v1", n_lags, 1)
+    return lagged_forecast_validation(lagged, [f"t_m{i}" for i in range(n_lags)], "t_p1", "t_m0", measures=measures)
