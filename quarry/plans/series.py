@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from quarry.operators import series_kernels as K
 from quarry.operators import timeseries as TS
 from quarry.operators.lagged_forecasts import Measure, lagged_forecast_validation
+from quarry.operators.seasonal_forms import seasonal_form_selection
 from quarry.session import cut_lineage, new_result_dir
 from quarry.sources import read_table, write_parquet
 
@@ -217,3 +218,8 @@ def lagged_forecast_validation_job(spark, data_dir, n_lags: int = 24, measures:
     every time-ordered split by root mean squared error and the caller's own ``measures``."""
     lagged = TS.time_delay_embedding(grid(spark, data_dir), "v1", n_lags, 1)
     return lagged_forecast_validation(lagged, [f"t_m{i}" for i in range(n_lags)], "t_p1", "t_m0", measures=measures)
+
+
+def seasonal_form_selection_job(spark, data_dir):
+    """Whether trend and season of each series add up or multiply, by the error on its last day."""
+    return seasonal_form_selection(grid(spark, data_dir))
