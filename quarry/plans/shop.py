@@ -31,6 +31,11 @@ def current_orders(orders: DataFrame) -> DataFrame:
     return best.select("order_id", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+def kept_orders(orders: DataFrame) -> DataFrame:
+    """Current versions of the orders that were neither cancelled nor unavailable."""
+    return current_orders(orders).filter(~F.col("order_status").isin("canceled", "unavailable"))
+
+
 def _days(a, b):
     return (F.unix_micros(a) - F.unix_micros(b)) / 86_400_000_000.0
 
@@ -58,7 +63,7 @@ def order_timing_features(orders: DataFrame) -> DataFrame:
 
 
 def customer_rfm_features(orders: DataFrame) -> DataFrame:
-    cur = current_orders(orders).filter(~F.col("order_status").isin("canceled", "unavailable"))
+    cur = kept_orders(orders)
     reference = cur.agg(F.max("order_purchase_timestamp").alias("__ref"))
     per = cur.groupBy("customer_unique_id").agg(
         F.count(F.lit(1)).alias("frequency"),
@@ -80,6 +85,33 @@ def customer_rfm_features(orders: DataFrame) -> DataFrame:
         "mean_review", "first_purchase", "last_purchase", "customer_state", "main_category")
 
 
+def customer_cohort_retention(orders: DataFrame) -> DataFrame:
+    """How many customers of each first month order again in each later month, and what they spend.
+
+    Months follow UTC.  Each cohort has a row for every month up to the latest
+    of any order, with zeros where nobody ordered.  Orders without a purchase
+    time belong to no month and are left out.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("order_purchase_timestamp") / 86_400).cast("int"))
+    monthly = kept_orders(orders).where(F.col("order_purchase_timestamp").isNotNull()).groupBy(
+        "customer_unique_id", F.trunc(day, "month").alias("month")).agg(F.sum("payment_value").alias("revenue"))
+    latest = monthly.agg(F.max("month")).first()[0]
+    # A customer has at most one entry a month, and so has a cohort.
+    customers = monthly.groupBy("customer_unique_id").agg(
+        F.min("month").alias("cohort_month"), F.collect_list(F.struct("month", "revenue")).alias("months"))
+    seen = customers.select("cohort_month", F.explode("months").alias("m")).groupBy("cohort_month", "m.month").agg(
+        F.count(F.lit(1)).alias("active"), F.sum("m.revenue").alias("revenue"))
+    cohorts = seen.groupBy("cohort_month").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", F.struct("active", "revenue")))).alias("by_month"))
+    months = F.sequence("cohort_month", F.lit(latest).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    rows = cohorts.select("cohort_month", F.col("by_month")[F.col("cohort_month")]["active"].alias("cohort_size"),
+                          "by_month", F.posexplode(months).alias("months_since", "month"))
+    active = F.coalesce(F.col("by_month")[F.col("month")]["active"], F.lit(0))
+    return rows.select("cohort_month", "months_since", "cohort_size", active.alias("active_customers"),
+                       (active / F.col("cohort_size")).alias("retention"),
+                       F.coalesce(F.col("by_month")[F.col("month")]["revenue"], F.lit(0.0)).alias("revenue"))
+
+
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:
     rfm = customer_rfm_features(read_table(spark, data_dir, "shop_orders"))
     return rfm.select("customer_unique_id", *[F.col(c).cast("double").alias(c) for c in RFM_FEATURES],
@@ -100,6 +132,10 @@ def customer_rfm_features_job(spark, data_dir):
     return customer_rfm_features(read_table(spark, data_dir, "shop_orders"))
 
 
+def customer_cohort_retention_job(spark, data_dir):
+    return customer_cohort_retention(read_table(spark, data_dir, "shop_orders"))
+
+
 def kmeans_clustering_job(spark, data_dir, k: int = 4, seed: int = 0):
     labelled, _ = segment_customers(_features(spark, data_dir), k, seed)
     return labelled.select("customer_unique_id", "cluster")
@@ -202,3 +238,19 @@ SELECT per.customer_unique_id, frequency, monetary,
   first_purchase, last_purchase, customer_state, main_category
 FROM per LEFT JOIN cat USING (customer_unique_id), ref
 """
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH cur AS (SELECT *, date_trunc('month', make_timestamp(epoch_us(order_purchase_timestamp)))::DATE AS m
+             FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) AS rn
+                   FROM shop_orders WHERE order_id IS NOT NULL)
+             WHERE rn = 1 AND order_status NOT IN ('canceled', 'unavailable') AND order_purchase_timestamp IS NOT NULL),
+o AS (SELECT *, min(m) OVER (PARTITION BY customer_unique_id) AS cohort_month FROM cur),
+c AS (SELECT cohort_month, count(DISTINCT coalesce(customer_unique_id, '')) AS cohort_size FROM o GROUP BY 1),
+g AS (SELECT c.*, unnest(range(0, datediff('month', cohort_month, (SELECT max(m) FROM cur)) + 1))::INT AS months_since FROM c)
+SELECT g.cohort_month, months_since, cohort_size, count(DISTINCT CASE WHEN m IS NOT NULL THEN coalesce(customer_unique_id, '') END)
+    AS active_customers,
+  count(DISTINCT CASE WHEN m IS NOT NULL THEN coalesce(customer_unique_id, '') END) / cohort_size AS retention,
+  coalesce(sum(payment_value), 0) AS revenue
+FROM g LEFT JOIN o ON o.cohort_month = g.cohort_month AND datediff('month', o.cohort_month, m) = months_since
+GROUP BY 1, 2, 3
+"""

@@ -10,13 +10,23 @@ from quarry.plans import shop
 @pytest.mark.parametrize("job,sql", [
     (shop.order_timing_features_job, shop.ORDER_TIMING_FEATURES_SQL),
     (shop.customer_rfm_features_job, shop.CUSTOMER_RFM_FEATURES_SQL),
-], ids=["timing", "rfm"])
+    (shop.customer_cohort_retention_job, shop.CUSTOMER_COHORT_RETENTION_SQL),
+], ids=["timing", "rfm", "cohorts"])
 @pytest.mark.parametrize("scale", ["sf01", "odd"])
 def test_matches_sql(spark, request, job, sql, scale):
     d = request.getfixturevalue(scale)
     assert_frames_match(job(spark, d), sql, d)
 
 
+def test_cohort_laws(spark, sf01):
+    rows = shop.customer_cohort_retention_job(spark, sf01).toPandas()
+    first = rows[rows.months_since == 0]
+    orders = shop.kept_orders(shop.read_table(spark, sf01, "shop_orders"))
+    assert (first.retention == 1).all() and first.cohort_size.sum() == orders.select("customer_unique_id").distinct().count()
+    assert rows.revenue.sum() == pytest.approx(orders.agg(F.sum("payment_value")).first()[0])
+    assert shop.customer_cohort_retention(orders.where("false")).count() == 0
+
+
 def test_kmeans_laws(spark, sf01):
     feats = shop._features(spark, sf01)
     scaled, _ = C.standardize(feats, shop.RFM_FEATURES)
