@@ -51,6 +51,39 @@ def test_distant_cells_are_skipped():
     assert sum(size[c] for _, c in visited) < 0.05 * distance.size
 
 
+def test_missing_coordinates_are_skipped(spark, monkeypatch):
+    """Made-up points, some of whose coordinates are missing on either side."""
+    monkeypatch.setattr(X, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(X, "CUT_COLUMNS", 2)
+    rng = np.random.default_rng(5)
+    points = np.where(rng.random((500, 4)) < [0.02, 0.5, 0.1, 0.0], np.nan, rng.integers(0, 50, (500, 4)) * [100.0, 10.0, 1.0, 30.0])
+    points[90:100, :] = np.nan  # no distance to anything
+    frame = spark.createDataFrame([(i, *[None if math.isnan(v) else float(v) for v in p]) for i, p in enumerate(points)],
+                                  "id long, a double, b double, c double, d double")
+    found = X.nearest_neighbours(frame.filter("id < 100"), frame.filter("id >= 100"), "id", list("abcd"), 6).toPandas()
+    for i in range(100):
+        gap = points[100:] - points[i]
+        with np.errstate(invalid="ignore", divide="ignore"):
+            distance = np.sqrt(4 / (~np.isnan(gap)).sum(axis=1) * np.nansum(gap ** 2, axis=1))
+        want = np.sort(distance[np.isfinite(distance)])[:6]
+        assert found[found.q == i].sort_values("rank").dist.tolist() == pytest.approx(want.tolist())
+
+
+def test_distant_cells_are_skipped_with_missing_coordinates():
+    rng = np.random.default_rng(4)
+    references, queries = rng.random((20_000, 3)), rng.random((200, 3))
+    references[:1_000, 1] = np.inf
+    tree = X.CellTree.fit(references, 200, (1,))
+    cells = tree.cell_of(references)
+    assert not set(cells[:1_000]) & set(cells[1_000:])
+    distance = np.sqrt(np.where(np.isinf(references[None]), 0, queries[:, None] - references[None]) ** 2).sum(axis=2)
+    row, cell = tree.cells_within(queries, np.full(200, 0.05))
+    visited = set(zip(row.tolist(), cell.tolist()))
+    assert all((i, cells[j]) in visited for i, j in np.argwhere(distance <= 0.05))
+    size = Counter(cells.tolist())
+    assert sum(size[c] for _, c in visited) < 0.1 * distance.size
+
+
 def test_no_references_or_queries(tables):
     _, _, q, r = tables
     assert X.nearest_neighbours(q, r.limit(0), "id", ["a", "b", "c"], 3).count() == 0
