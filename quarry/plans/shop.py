@@ -3,11 +3,14 @@ recency-frequency-monetary features and customer segmentation."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import clustering as C
+from quarry.session import cut_lineage
 from quarry.sources import read_table
 
 RFM_FEATURES = ["recency_days", "frequency", "monetary", "mean_review"]
@@ -179,28 +182,26 @@ def centroid_hierarchy_job(spark, data_dir, k: int = 20, seed: int = 0):
 def customer_segment_stability_job(spark, data_dir, k: int = 4, seed: int = 0):
     rfm = customer_rfm_features(read_table(spark, data_dir, "shop_orders")).select(
         "customer_unique_id", "last_purchase")
-    feats = _features(spark, data_dir).join(rfm, "customer_unique_id").persist()
+    feats = cut_lineage(_features(spark, data_dir).join(rfm, "customer_unique_id"))
     t_max = rfm.agg(F.max("last_purchase")).first()[0]
-    rows = []
-    for unit, days, steps in (("week", 7, 16), ("month", 30, 10)):
-        base = None
-        for i in range(steps):
-            # strict: even i = 0 drops the customers whose last purchase is the newest
-            cutoff = F.lit(t_max) - F.expr(f"INTERVAL {days * i} DAYS")
-            kept = feats.filter(F.col("last_purchase") < cutoff)
-            labelled, _ = segment_customers(kept, k, seed)
-            labelled = labelled.select("customer_unique_id", "cluster").persist()
-            n = labelled.count()
-            if base is None:
-                base = labelled
-                ari = 1.0
-            else:
-                pairs = base.withColumnRenamed("cluster", "a").join(
-                    labelled.withColumnRenamed("cluster", "b"), "customer_unique_id")
-                ari = C.adjusted_rand_index(pairs, "a", "b").first()["ari"]
-            rows.append((unit, i, n, ari))
-    feats.unpersist()
-    return spark.createDataFrame(rows, "step_unit string, i int, n_customers bigint, ari double")
+    steps = [(unit, i, days * i) for unit, days, n in (("week", 7, 16), ("month", 30, 10)) for i in range(n)]
+    # strict: even i = 0 drops the customers whose last purchase is the newest
+    kept = [F.col("last_purchase") < F.lit(t_max) - F.expr(f"INTERVAL {days} DAYS") for _, _, days in steps]
+    numbered = feats.select(*RFM_FEATURES, F.explode(F.array_compact(F.array(*[
+        F.when(inside, F.lit(j)) for j, inside in enumerate(kept)]))).alias("step"))
+    scales = {r["step"]: {c: (r[f"m_{c}"], r[f"s_{c}"] or 1.0) for c in RFM_FEATURES} for r in numbered.groupBy("step").agg(
+        *[e for c in RFM_FEATURES for e in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]).collect()}
+    fits = C.kmeans_fits(feats, RFM_FEATURES, [(inside, scales.get(j, {})) for j, inside in enumerate(kept)], k, seed)
+
+    def segments(step: int) -> DataFrame:
+        """Each customer of the step in its segment and in that of the unit's first step."""
+        first = next(j for j, s in enumerate(steps) if s[0] == steps[step][0])
+        place = lambda j: C.nearest_centre([(F.col(c) - m) / s for c, (m, s) in scales[j].items()], fits[j][0])
+        return feats.filter(kept[step]).select(F.lit(steps[step][0]).alias("step_unit"), F.lit(steps[step][1]).alias("i"),
+                                               place(first).alias("a"), place(step).alias("b"))
+
+    pairs = reduce(DataFrame.unionByName, [segments(j) for j in range(len(steps))])
+    return C.adjusted_rand_index(pairs, "a", "b", ("step_unit", "i")).withColumnRenamed("n", "n_customers")
 
 
 ORDER_TIMING_FEATURES_SQL = """

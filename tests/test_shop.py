@@ -101,3 +101,22 @@ def test_order_hours_do_not_follow_the_session_time_zone(spark, sf001):
         assert sorted(map(tuple, shop.order_timing_features_job(spark, sf001).collect())) == want
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_fits_of_overlapping_parts_share_their_passes(spark, monkeypatch):
+    """Made-up points in two clumps; each part gets the centres that it gets alone, in as many passes as the longest fit."""
+    rng = np.random.default_rng(2)
+    rows = [(i, *map(float, rng.normal(10 * (i % 2), 1, 2))) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, x double, y double")
+    passes, sums = [], C._partial_sums
+    monkeypatch.setattr(C, "_partial_sums", lambda *a: passes.append(1) or sums(*a))
+    alone, needed = [], []
+    for n in (200, 120, 60):
+        passes.clear()
+        alone.append(C.kmeans_fit(df.filter(F.col("id") < n), ["x", "y"], 2))
+        needed.append(len(passes))
+    passes.clear()
+    together = C.kmeans_fits(df, ["x", "y"], [(F.col("id") < n, {}) for n in (200, 120, 60)], 2)
+    assert len(passes) == max(needed)
+    for (centres, cost), (want, want_cost) in zip(together, alone):
+        assert np.allclose(centres, want) and np.isclose(cost, want_cost)
