@@ -112,3 +112,10 @@ def test_grades_follow_the_most_similar_products(spark):
         assert weights[found[code].predicted] == pytest.approx(best, rel=1e-6)
     empty = food.predict_grades(asked, graded.limit(0)).collect()
     assert len(empty) == len(near) and all(r.predicted is None and r.vote_share is None for r in empty)
+
+
+def test_cuts_need_few_rows_on_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(X, "SAMPLE_ROWS", 500)
+    sample = X._sample(spark.range(0, 20_000, 1, 8).withColumnRenamed("id", "r"), 20_000)
+    assert 400 < sample.count() < 600
+    assert sample.rdd.getNumPartitions() == 8  # no task hands over more than its share
