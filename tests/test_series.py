@@ -110,6 +110,14 @@ def test_modified_folds_are_disjoint_and_gapped(spark):
             assert all(abs(p - q) > 1 for q in t)
 
 
+def test_series_are_spread_over_tasks(spark):
+    points = spark.range(4000).select(F.concat(F.lit("s"), F.col("id") % 40).alias("series_key"),
+                                      F.timestamp_seconds(F.col("id") * 3600).alias("ts"),
+                                      *[F.lit(1.0).alias(v) for v in ("v1", "v2", "v3")])
+    for rows in (TS.hourly_grid(points), TS.randomised_cv_splits(TS.hourly_grid(points))):
+        assert rows.select(F.spark_partition_id().alias("p")).distinct().count() > 4
+
+
 def test_smoothing_known():
     fitted, forecast = K.smooth(np.array([10.0, 20.0, 30.0]), "simple", 0.5)
     assert list(fitted[:, 0]) == [10.0, 10.0, 15.0]
