@@ -1,4 +1,5 @@
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -118,6 +119,17 @@ def test_series_are_spread_over_tasks(spark):
         assert rows.select(F.spark_partition_id().alias("p")).distinct().count() > 4
 
 
+def test_parameter_search_holds_only_running_sums():
+    y, grid = np.sin(np.arange(500.0)), K._grid("holt_winters", 0.1)
+    tracemalloc.start()
+    sse = K._sse(y, "holt_winters", grid, 24)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(y) * sse.nbytes / 4
+    fitted, _ = K.smooth(y, "holt_winters", grid["alpha"], grid["beta"], grid["gamma"], 24)
+    assert np.allclose(sse, ((y[1:, None] - fitted[1:]) ** 2).sum(axis=0))
+
+
 def test_smoothing_known():
     fitted, forecast = K.smooth(np.array([10.0, 20.0, 30.0]), "simple", 0.5)
     assert list(fitted[:, 0]) == [10.0, 10.0, 15.0]
