@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.selection import all_relevant, selection_by_auc
-from quarry.plans.credit_model import align_features
+from quarry.plans.credit_model import training_rows
 from quarry.plans.credit_table import KEY, credit_feature_table
-from quarry.session import cut_lineage
 
 
 def labelled_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """Labelled applicants with ``label`` and all features as doubles without nulls."""
     table = credit_feature_table(spark, data_dir).filter(F.col("TARGET").isNotNull())
     features = [c for c in table.columns if c not in (KEY, "TARGET")]
-    labels = table.select(KEY, F.col("TARGET").cast("double").alias("label"))
-    return cut_lineage(align_features(table, features).join(labels, KEY)), features
+    return training_rows(table, features), features
 
 
 def boruta_selection_job(spark, data_dir, max_rounds: int = 20, seed: int = 0):
