@@ -7,16 +7,23 @@ distinct segment is encoded once and texts are assembled by array lookups.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Sequence
 
 import numpy as np
 
-from quarry.llm.wordhash import segment_positions
-
 #: Segments kept; beyond it the table starts anew, which bounds memory and changes no result.
 TABLE_LIMIT = 600_000
 
 
+class _Numbers(dict):
+    """Numbers segments in the order in which they are first looked up."""
+
+    def __missing__(self, segment: str) -> int:
+        number = self[segment] = len(self)
+        return number
+
+
 class SegmentTable:
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         """``encode`` turns segments into their ids, one after another, and the number of ids of each."""
@@ -24,29 +31,35 @@ class SegmentTable:
         self.clear()
 
     def clear(self) -> None:
-        self._index: dict[str, int] = {}
+        self._index = _Numbers()
         self._ids = np.zeros(0, np.int32)
         self._starts = np.zeros(0, np.int64)
         self._counts = np.zeros(0, np.int64)
 
-    def _learn(self, segments: list[str]) -> None:
-        new = list(set(segments).difference(self._index))
+    def _learn(self) -> None:
+        """Encode the segments that were numbered since the last call."""
+        new = list(itertools.islice(self._index, len(self._counts), None))
         if not new:
             return
-        ids, counts = self._encode(new)
-        self._index.update(zip(new, range(len(self._index), len(self._index) + len(new))))
+        try:
+            ids, counts = self._encode(new)
+        except BaseException:
+            self.clear()
+            raise
         self._starts = np.concatenate((self._starts, len(self._ids) + np.cumsum(counts) - counts))
         self._counts = np.concatenate((self._counts, counts))
         self._ids = np.concatenate((self._ids, ids.astype(np.int32)))
 
     def assemble(self, texts: Sequence[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, one after another, and the number of ids of each text."""
-        flat = [s for text in texts for s in text]
         if len(self._index) > TABLE_LIMIT:
             self.clear()
-        self._learn(flat)
-        at = np.fromiter(map(self._index.__getitem__, flat), np.int64, len(flat))
+        at = np.fromiter(map(self._index.__getitem__, itertools.chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
+        self._learn()
         counts = self._counts[at]
-        ids = self._ids[np.repeat(self._starts[at], counts) + segment_positions(counts)]
-        ends = np.concatenate(([0], np.cumsum(counts)))[np.cumsum([len(t) for t in texts], dtype=np.int64)]
+        done = np.concatenate(([0], np.cumsum(counts)))
+        place = np.repeat(self._starts[at] - done[:-1], counts)
+        place += np.arange(len(place))
+        ids = self._ids[place]
+        ends = done[np.cumsum([len(t) for t in texts], dtype=np.int64)]
         return ids, np.diff(ends, prepend=0)

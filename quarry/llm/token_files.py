@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType
 from quarry.llm.segments import SegmentTable
 from quarry.llm.storage import new_folder
 from quarry.llm.wordhash import column_chunks
+from quarry.session import cut_lineage
 from quarry.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -40,6 +41,9 @@ _LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 _LATIN_SEGMENT = re.compile(rf"\n(?=[{_LATIN}])|[ \t-\r]*[^ \t-\r{_LATIN}]*[{_LATIN}]+|[ \t-\r]*[^ \t-\r{_LATIN}]+|[ \t-\r]+")
 _NOT_LATIN = re.compile(rf"[^\t-\r -~{_LATIN}]")
 _OTHER_SPACE = re.compile(r"[^\S \t-\r]")
+_SPACED_WORD = re.compile(r" \S+")
+#: Words encoded as one text.
+WORDS_AT_ONCE = 50
 
 
 class TextEncoder:
@@ -48,12 +52,32 @@ class TextEncoder:
     def __init__(self, definition: str):
         self.library = tokenizers.Tokenizer.from_str(definition)
         self._special = [token.content for token in self.library.get_added_tokens_decoder().values()]
-        self._table = SegmentTable(self._encode)
+        self._line_end = self._encode(["\n"])[0]
+        self._table = SegmentTable(self._encode_segments)
 
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(itertools.chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
 
+    def _encode_segments(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """``_encode`` for segments, most of which are words behind a space; these are encoded as lines of longer texts.
+
+        Behind such a word a line feed is a token of its own, which marks where the ids of the word end.
+        """
+        spaced = np.fromiter((_SPACED_WORD.fullmatch(s) is not None for s in segments), bool, len(segments))
+        words = list(itertools.compress(segments, spaced))
+        lines = ["\n".join([*words[i:i + WORDS_AT_ONCE], ""]) for i in range(0, len(words), WORDS_AT_ONCE)]
+        if len(self._line_end) != 1 or any(token in text for token in self._special for text in lines):
+            return self._encode(segments)
+        ids, _ = self._encode(lines)
+        other_ids, other_counts = self._encode(list(itertools.compress(segments, ~spaced)))
+        ends = np.flatnonzero(ids == self._line_end[0])
+        counts = np.empty(len(segments), np.int64)
+        counts[spaced], counts[~spaced] = np.diff(ends, prepend=-1) - 1, other_counts
+        out, of_word = np.empty(counts.sum(), np.int32), np.repeat(spaced, counts)
+        out[of_word], out[~of_word] = np.delete(ids, ends), other_ids
+        return out, counts
+
     def _segments(self, text: str) -> list[str]:
         """Parts that can be encoded apart; a text with special tokens or rarer white space stays whole."""
         if any(token in text for token in self._special):
@@ -127,8 +151,8 @@ def token_index(tokens: DataFrame) -> DataFrame:
     Running sums are made inside each written file; only one total per file is
     summed up over all.
     """
-    rows = tokens.select("doc_id", "place", F.shiftright("place", 33).alias("file"), F.size("token_ids").cast("long").alias("n_tokens"),
-                         ids_crc32("token_ids").alias("ids_crc32"))
+    rows = cut_lineage(tokens.select("doc_id", "place", F.shiftright("place", 33).alias("file"),
+                                     F.size("token_ids").cast("long").alias("n_tokens"), ids_crc32("token_ids").alias("ids_crc32")))
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
     before = files.select("file", (F.sum("total").over(Window.orderBy("file")) - F.col("total")).alias("before"))
     inside = F.sum("n_tokens").over(Window.partitionBy("file").orderBy("place")) - F.col("n_tokens")

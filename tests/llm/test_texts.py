@@ -16,6 +16,7 @@ import tokenizers
 
 import corpus_pipeline
 from quarry.llm import language, line_dedup, main_text, mixing, near_dup, pieces, text_scoring, token_files
+from quarry.llm.segments import SegmentTable
 from quarry.llm.storage import new_folder, write_out
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -232,3 +233,27 @@ def test_no_pages(spark):
                                  text_scoring.score_documents, mixing.mix_sources])
 def test_empty_table(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_words_are_encoded_as_the_library_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as file:
+        encoder = token_files.TextEncoder(file.read())
+    words = [" ab", " it's", " x1,2!", "ab", " \n", "\n", " a\u0085b", " a ", " né", " 漢字", " 🙂", " --", "  ab", "", " "]
+    for segments in (words, words * 20, [*words, " <|endoftext|>"], [" ab"], ["ab"], []):
+        ids, counts = encoder._encode_segments(segments)
+        expected = [encoder.library.encode(s, add_special_tokens=False).ids for s in segments]
+        assert counts.tolist() == [len(e) for e in expected]
+        assert ids.tolist() == [i for e in expected for i in e]
+
+
+def test_words_that_follow_a_failure_are_encoded():
+    def encode(segments):
+        if "bad" in segments:
+            raise ValueError("bad")
+        return np.array([len(s) for s in segments], np.int32), np.ones(len(segments), np.int64)
+
+    table = SegmentTable(encode)
+    with pytest.raises(ValueError):
+        table.assemble([["a", "bad"]])
+    ids, counts = table.assemble([["abc", "a"], [], ["abc"]])
+    assert ids.tolist() == [3, 1, 3] and counts.tolist() == [2, 0, 1]
